@@ -52,7 +52,7 @@ def parse_mdy(c: ColumnLike) -> Column:
     date ('00-00-0000', '02-29-2021', ISO text, 'unknown', '') is NULL.
     """
     text = F.regexp_replace(_col(c), " ", "")
-    return F.when(text.rlike(MDY_TEXT), F.try_to_date(text, F.lit("MM-dd-yyyy")))
+    return F.when(text.rlike(MDY_TEXT), F.try_to_date(text, "MM-dd-yyyy"))
 
 
 def add_years(c: ColumnLike, years: int) -> Column:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.plans import delivery, loyalty, trends
+from dabba.plans import delivery, loading, loyalty, profiles, quality, trends
+from dabba.sources.schemas import ALL_TABLES
 from dabba.sources.tables import Tables
+from dabba.sources.writers import job_output
 
 # ---------------------------------------------------------------------------
 # Delivery
@@ -219,3 +221,192 @@ def top_selling_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.order_frequency(Tables(spark, data_dir).purchases)
+
+
+# ---------------------------------------------------------------------------
+# Profiles and roll-ups
+# ---------------------------------------------------------------------------
+
+
+def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.driver_scorecard(t.drivers, t.deliveries, t.order_lines)
+
+
+def customer_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.customer_delivery_profile(t.order_lines, t.deliveries)
+
+
+def monthly_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.monthly_order_volume(t.order_lines, t.deliveries)
+
+
+def recipe_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.recipe_ingredients(t.recipes, t.menu, t.ingredients)
+
+
+def popular_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.popular_exclusions(t.order_lines, t.ingredients)
+
+
+def drivers_without_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.drivers_without_deliveries(t.drivers, t.deliveries)
+
+
+def signup_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.signup_to_first_purchase(t.app_users, t.purchases)
+
+
+def member_spend_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.member_spend_before_after(t.memberships, t.purchases, t.products)
+
+
+def membership_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.membership_cohort_revenue(t.memberships, t.purchases, t.products)
+
+
+def duration_from_distance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.duration_from_distance_model(Tables(spark, data_dir).deliveries)
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+# ---------------------------------------------------------------------------
+
+
+def delivery_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_text_profile(Tables(spark, data_dir).deliveries)
+
+
+def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.orphan_deliveries(t.deliveries, t.order_lines)
+
+
+def orders_without_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.orders_without_delivery(t.order_lines, t.deliveries)
+
+
+def repeated_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_delivery_records(Tables(spark, data_dir).deliveries)
+
+
+def conflicting_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_delivery_status(Tables(spark, data_dir).deliveries)
+
+
+def unknown_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.unknown_menu_items(t.order_lines, t.menu)
+
+
+def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.unknown_products(t.purchases, t.products)
+
+
+def purchases_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.purchases_before_signup(t.purchases, t.app_users)
+
+
+def pickup_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.pickup_before_order(t.deliveries, t.order_lines)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.null_profile({name: t.get(name) for name in ALL_TABLES})
+
+
+# ---------------------------------------------------------------------------
+# Load, clean and publish (these write tables)
+# ---------------------------------------------------------------------------
+
+
+def load_delivery_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = job_output(spark, "load_delivery_tables", data_dir, out_dir)
+    return loading.load_delivery_tables(spark, data_dir, out)
+
+
+def load_loyalty_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = job_output(spark, "load_loyalty_tables", data_dir, out_dir)
+    return loading.load_loyalty_tables(spark, data_dir, out)
+
+
+def parse_user_signups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = job_output(spark, "parse_user_signups", data_dir, out_dir)
+    return loading.parse_user_signups(spark, Tables(spark, data_dir).app_users, out)
+
+
+def clean_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = job_output(spark, "clean_deliveries", data_dir, out_dir)
+    return loading.clean_deliveries(spark, Tables(spark, data_dir).deliveries, out)
+
+
+def clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = job_output(spark, "clean_order_lines", data_dir, out_dir)
+    return loading.clean_order_lines(spark, Tables(spark, data_dir).order_lines, out)
+
+
+DELIVERY_ANSWERS = [
+    "items_per_order",
+    "total_items",
+    "unique_customers",
+    "successful_orders_per_driver",
+    "successful_orders_per_driver_as_written",
+    "delivered_items_by_type",
+    "customer_item_mix",
+    "largest_delivered_orders",
+    "changes_per_customer",
+    "exclusions_and_extras",
+    "items_by_hour",
+    "orders_by_weekday",
+    "avg_pickup_minutes",
+    "prep_time_by_order",
+    "avg_distance_per_customer",
+    "duration_unit_position",
+    "delivery_time_spread",
+    "delivery_speed",
+    "driver_success_rate",
+]
+
+LOYALTY_ANSWERS = [
+    "spend_per_user",
+    "visit_days",
+    "first_purchases",
+    "best_seller_by_user",
+    "favourite_products",
+    "first_purchase_as_member",
+    "last_purchase_before_membership",
+    "spend_before_membership",
+    "cashback_per_user",
+    "top_points_products",
+    "first_year_points",
+    "rank_transactions",
+    "rank_member_transactions",
+]
+
+
+def delivery_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every delivery question in one run, each written to its own table."""
+    out = job_output(spark, "delivery_answers", data_dir, out_dir)
+    builders = {name: (lambda f=globals()[name]: f(spark, data_dir)) for name in DELIVERY_ANSWERS}
+    return loading.publish_answers(spark, builders, out)
+
+
+def loyalty_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every loyalty question in one run, each written to its own table."""
+    out = job_output(spark, "loyalty_answers", data_dir, out_dir)
+    builders = {name: (lambda f=globals()[name]: f(spark, data_dir)) for name in LOYALTY_ANSWERS}
+    return loading.publish_answers(spark, builders, out)
