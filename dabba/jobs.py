@@ -14,6 +14,33 @@ from dabba.plans import delivery, loading, loyalty, profiles, quality, trends
 from dabba.sources.schemas import ALL_TABLES
 from dabba.sources.tables import Tables
 from dabba.sources.writers import job_output
+from dabba.streaming.jobs import (
+    stream_cashback_per_user,
+    stream_daily_revenue,
+    stream_delivered_items_by_type,
+    stream_driver_success_rate,
+    stream_first_purchases,
+    stream_items_by_hour,
+    stream_order_ingest,
+    stream_orders_per_hour_window,
+    stream_slow_pickups,
+    stream_spend_per_user,
+    stream_visit_days,
+)
+
+STREAMING_JOBS = [
+    stream_cashback_per_user,
+    stream_daily_revenue,
+    stream_delivered_items_by_type,
+    stream_driver_success_rate,
+    stream_first_purchases,
+    stream_items_by_hour,
+    stream_order_ingest,
+    stream_orders_per_hour_window,
+    stream_slow_pickups,
+    stream_spend_per_user,
+    stream_visit_days,
+]
 
 # ---------------------------------------------------------------------------
 # Delivery

@@ -42,6 +42,11 @@ def points_ledger(purchases: DataFrame, products: DataFrame, point_rules: DataFr
     numbers.  No rule, a zero rule or NULL spend give NULL points.
     """
     spend = priced(purchases, products).groupBy("user_id", "product_id").agg(F.sum("price").alias("spend"))
+    return ledger_from_spend(spend, point_rules)
+
+
+def ledger_from_spend(spend: DataFrame, point_rules: DataFrame) -> DataFrame:
+    """Points for (user_id, product_id, spend) rows whose spend is already fully summed."""
     ledger = spend.join(point_rules.select("product_id", "spend_per_point"), "product_id", "left")
     return ledger.select(
         "user_id",
@@ -52,6 +57,12 @@ def points_ledger(purchases: DataFrame, products: DataFrame, point_rules: DataFr
     )
 
 
+def cashback_from_ledger(ledger: DataFrame, point_value: float = POINT_VALUE) -> DataFrame:
+    """Points per user from a ledger, and their cash value."""
+    per_user = ledger.groupBy("user_id").agg(F.sum("points").alias("points"))
+    return per_user.withColumn("cashback", F.col("points").cast("double") * F.lit(point_value))
+
+
 def spend_per_user(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Total list price of everything each user bought."""
     return priced(purchases, products).groupBy("user_id").agg(F.sum("price").alias("total_spent"))
@@ -126,9 +137,7 @@ def cashback_per_user(
     purchases: DataFrame, products: DataFrame, point_rules: DataFrame, point_value: float = POINT_VALUE
 ) -> DataFrame:
     """Points each user collected and their cash value."""
-    ledger = points_ledger(purchases, products, point_rules)
-    per_user = ledger.groupBy("user_id").agg(F.sum("points").alias("points"))
-    return per_user.withColumn("cashback", F.col("points").cast("double") * F.lit(point_value))
+    return cashback_from_ledger(points_ledger(purchases, products, point_rules), point_value)
 
 
 def top_points_products(purchases: DataFrame, products: DataFrame, point_rules: DataFrame) -> DataFrame:
