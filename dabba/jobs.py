@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.plans import delivery, loading, loyalty, profiles, quality, trends
+from dabba.plans import approx, delivery, loading, loyalty, profiles, quality, trends
 from dabba.sources.schemas import ALL_TABLES
 from dabba.sources.tables import Tables
 from dabba.sources.writers import job_output
@@ -437,3 +437,25 @@ def loyalty_answers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = job_output(spark, "loyalty_answers", data_dir, out_dir)
     builders = {name: (lambda f=globals()[name]: f(spark, data_dir)) for name in LOYALTY_ANSWERS}
     return loading.publish_answers(spark, builders, out)
+
+
+# ---------------------------------------------------------------------------
+# Approximate answers
+# ---------------------------------------------------------------------------
+
+
+def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_unique_customers(Tables(spark, data_dir).order_lines)
+
+
+def approx_visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_visit_days(Tables(spark, data_dir).purchases)
+
+
+def approx_pickup_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return approx.approx_pickup_minutes_quantiles(t.order_lines, t.deliveries)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(Tables(spark, data_dir).purchases)

@@ -1,0 +1,76 @@
+"""Bounded-memory frequency sketch: heavy hitters by mergeable Misra–Gries summaries.
+
+Each task reduces its rows, Arrow batch by Arrow batch, to at most ``k``
+(value, count) counters: whenever more than ``k`` values are held, the
+(k+1)-th largest count is subtracted from every counter and non-positive
+counters are dropped.  Every estimate then undercounts the true frequency by
+at most (rows seen) / (k + 1).  Summaries merge by adding counters and
+reducing again (Agarwal et al., "Mergeable Summaries", PODS 2012), so the
+whole frame gets the same bound with N total rows.  Memory per task is
+O(k + batch), whatever the number of distinct values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+SUMMARY_SCHEMA = StructType(
+    [StructField("value", LongType(), True), StructField("count", LongType(), False), StructField("is_total", LongType(), False)]
+)
+
+
+def reduce_counters(values: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count, drop the non-positive."""
+    if len(values) <= k:
+        return values, counts
+    cut = np.partition(counts, len(counts) - (k + 1))[len(counts) - (k + 1)]
+    keep = counts > cut
+    return values[keep], counts[keep] - cut
+
+
+def _summarise(k: int, column: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            vals = batch[column].dropna().astype("int64")
+            total += len(vals)
+            merged = held.add(vals.value_counts(), fill_value=0).astype("int64")
+            v, c = reduce_counters(merged.index.to_numpy(), merged.to_numpy(), k)
+            held = pd.Series(c, index=v, dtype="int64")
+        out = pd.DataFrame({"value": held.index.astype("int64"), "count": held.to_numpy(), "is_total": 0})
+        tot = pd.DataFrame({"value": [None], "count": [total], "is_total": [1]})
+        yield pd.concat([out, tot], ignore_index=True).astype({"value": "Int64"})
+
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
+    """Misra–Gries counters of ``column`` over the whole frame, one pass.
+
+    Returns ``(value, count, n_total, max_error)``: ``count`` underestimates
+    the true frequency of ``value`` by at most ``max_error`` = N / (k + 1),
+    where ``n_total`` = N is the number of non-NULL values.  Any value whose
+    true frequency exceeds ``max_error`` is present.
+    """
+    parts = df.select(column).mapInPandas(_summarise(k, column), SUMMARY_SCHEMA)
+    summed = parts.groupBy("value", "is_total").agg(F.sum("count").alias("count"))
+    summed = summed.checkpoint()
+    n_total = summed.where(F.col("is_total") == 1).agg(F.sum("count")).scalar()
+    counters = summed.where(F.col("is_total") == 0)
+    cut = counters.orderBy(F.desc("count")).limit(k + 1)
+    # The (k+1)-th largest merged count, or 0 when at most k counters remain.
+    kth = cut.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))).scalar()
+    reduced = counters.select("value", (F.col("count") - kth).alias("count")).where(F.col("count") > 0)
+    return reduced.select(
+        "value",
+        "count",
+        F.coalesce(n_total, F.lit(0)).cast("bigint").alias("n_total"),
+        (F.coalesce(n_total, F.lit(0)).cast("double") / F.lit(k + 1)).alias("max_error"),
+    )
