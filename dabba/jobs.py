@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.plans import approx, delivery, loading, loyalty, profiles, quality, trends
+from dabba.plans import approx, delivery, loading, loyalty, models, profiles, quality, trends
 from dabba.sources.schemas import ALL_TABLES
 from dabba.sources.tables import Tables
 from dabba.sources.writers import job_output
@@ -459,3 +459,28 @@ def approx_pickup_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_products(Tables(spark, data_dir).purchases)
+
+
+# ---------------------------------------------------------------------------
+# Learned models
+# ---------------------------------------------------------------------------
+
+
+def cancellation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.cancellation_classifier(t.order_lines, t.deliveries)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.product_recommendations(t.purchases, t.products)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.customer_segments(t.purchases, t.products, t.memberships)
+
+
+def membership_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.membership_propensity(t.purchases, t.memberships, t.app_users)
