@@ -58,3 +58,13 @@ def parse_mdy(c: ColumnLike) -> Column:
 def add_years(c: ColumnLike, years: int) -> Column:
     """Calendar years later; 29 February plus a year is 28 February."""
     return F.add_months(_col(c), 12 * years)
+
+
+def parse_mdy_timestamp(c: ColumnLike) -> Column:
+    """Month-first 'MM-dd-yyyy HH:mm:ss' text as a zone-free TIMESTAMP_NTZ.
+
+    Runs of spaces (such as a doubled space before the time) collapse to one
+    and outer spaces are ignored; text that does not name a real time is NULL.
+    """
+    text = F.trim(F.regexp_replace(_col(c), " +", " "))
+    return F.try_to_timestamp(text, F.lit("MM-dd-yyyy HH:mm:ss")).cast("timestamp_ntz")

@@ -163,3 +163,17 @@ def nulls_first_key(c: Column) -> Column:
 def rank_where(cond: Column, rank: Column, otherwise: str = "NA") -> Column:
     """The rank as text where ``cond`` holds, else a placeholder label."""
     return F.when(cond, rank.cast("string")).otherwise(F.lit(otherwise))
+
+
+def top_per_group(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    k: int = 1,
+    *,
+    method: str = "rank",
+    ascending: bool = False,
+) -> DataFrame:
+    """Rows ranked within the best ``k`` of their group by ``value``, ties kept; adds ``rnk``."""
+    ranked = rank_within(df, keys, value, method=method, ascending=ascending)
+    return ranked.where(F.col("rnk") <= k)
