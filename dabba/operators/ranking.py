@@ -142,17 +142,17 @@ def most_frequent(df: DataFrame, column: str) -> Column:
     return counts.orderBy(F.desc("_n"), F.asc(column)).limit(1).select(column).scalar()
 
 
-def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "_pick") -> DataFrame:
-    """Keep one row per key: the first by ``order`` (``ROW_NUMBER() = 1``).
+def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep one row per key: the first by the ``order`` columns (``ROW_NUMBER() = 1``).
 
-    Runs as a ``min`` over a struct of the ordering columns followed by the
-    row, i.e. a hash aggregate with map-side combining, not a window sort.
-    ``order`` columns must already encode NULL placement (see :func:`nulls_first_key`).
+    Compares ``order`` column by column, ascending with NULLs first; the
+    remaining columns break any tie, so the choice is deterministic.  Meant
+    for keys with few rows each (the lines of one order): a window sorts
+    each key's rows within its partition after one exchange on the key.
     """
-    payload = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in payload])
-    picked = df.groupBy(*keys).agg(F.min(packed).alias(name))
-    return picked.select(*keys, *[F.col(f"{name}.{c}").alias(c) for c in payload])
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in [*order, *rest]])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def nulls_first_key(c: Column) -> Column:

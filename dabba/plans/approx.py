@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dabba.operators.ranking import nulls_first_key, one_row_per_key
+from dabba.operators.ranking import one_row_per_key
 from dabba.operators.sketches import heavy_hitters
 from dabba.plans.delivery import pickup_lag
 
@@ -55,9 +55,7 @@ def approx_pickup_minutes_quantiles(
     smallest driver.  Orders with only NULL lags are dropped.
     """
     joined = pickup_lag(lines, deliveries).where(F.col("lag").isNotNull()).select("order_id", "driver_id", "lag")
-    kept = one_row_per_key(
-        joined, ["order_id"], [F.col("lag"), nulls_first_key(F.col("driver_id")), F.col("driver_id")]
-    )
+    kept = one_row_per_key(joined, ["order_id"], ["lag", "driver_id"])
     per_driver = kept.groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.percentile_approx("lag", [0.5, 0.9], accuracy).alias("_q"),

@@ -26,7 +26,7 @@ from dabba.functions.cleaning import (
 )
 from dabba.functions.dates import hour_bracket, minutes_crossed, weekday_name
 from dabba.functions.numbers import int_div, ratio
-from dabba.operators.ranking import nulls_first_key, one_row_per_key, top_with_ties
+from dabba.operators.ranking import one_row_per_key, top_with_ties
 
 # ---------------------------------------------------------------------------
 # Shared derivations
@@ -79,26 +79,21 @@ def pickup_lag(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return joined.withColumn("lag", minutes_crossed("order_ts", "pickup_ts"))
 
 
-def first_pickup_per_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One joined row per picked-up order: smallest lag (NULL first), then customer, driver.
+def first_pickup_per_order(lines: DataFrame, deliveries: DataFrame, with_distance: bool = False) -> DataFrame:
+    """One joined row per picked-up order: smallest lag (NULL first), then customer, then driver.
 
-    Remaining ties are broken by the smaller parsed distance so the choice is
-    deterministic.
+    With ``with_distance`` the row also carries the parsed distance, and the
+    smaller distance breaks any remaining tie so the kept distance is
+    deterministic.  Without it, remaining ties cannot change lag or driver.
     """
-    joined = pickup_lag(lines, deliveries).select(
-        "order_id", "customer_id", "driver_id", "lag", parse_distance_km("distance").alias("distance_km")
-    )
-    order = [
-        nulls_first_key(F.col("lag")),
-        F.col("lag"),
-        nulls_first_key(F.col("customer_id")),
-        F.col("customer_id"),
-        nulls_first_key(F.col("driver_id")),
-        F.col("driver_id"),
-        nulls_first_key(F.col("distance_km")),
-        F.col("distance_km"),
-    ]
-    return one_row_per_key(joined, ["order_id"], order)
+    cols = ["order_id", "customer_id", "driver_id", "lag"]
+    order = ["lag", "customer_id", "driver_id"]
+    joined = pickup_lag(lines, deliveries)
+    if with_distance:
+        joined = joined.withColumn("distance_km", parse_distance_km("distance"))
+        cols.append("distance_km")
+        order.append("distance_km")
+    return one_row_per_key(joined.select(*cols), ["order_id"], order)
 
 
 def speeds(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
@@ -224,7 +219,7 @@ def prep_time_by_order(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def avg_distance_per_customer(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean distance per customer over picked-up orders; a missing distance lowers the mean."""
-    kept = first_pickup_per_order(lines, deliveries)
+    kept = first_pickup_per_order(lines, deliveries, with_distance=True)
     return kept.groupBy("customer_id").agg(
         ratio(F.sum("distance_km"), F.count(F.lit(1))).alias("avg_km"),
     )
