@@ -8,6 +8,7 @@ the same tables.  Each returns a small DataFrame describing what it wrote.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,10 +120,21 @@ def parse_user_signups(spark: SparkSession, app_users: DataFrame, out_dir: str)
 
 
 def publish_answers(
-    spark: SparkSession, answers: dict[str, Callable[[], DataFrame]], out_dir: str
+    spark: SparkSession, answers: dict[str, Callable[[], DataFrame]], out_dir: str, parallelism: int = 4
 ) -> DataFrame:
-    """Compute each answer and write it to its own table named after it, replacing earlier runs."""
-    counts = [(name, replace_table(build(), f"{out_dir}/{name}")) for name, build in answers.items()]
+    """Compute each answer and write it to its own table named after it, replacing earlier runs.
+
+    The answers are independent Spark jobs; up to ``parallelism`` of them are
+    submitted at once from separate threads, so small answers do not wait for
+    large ones and the cluster stays busy.
+    """
+
+    def publish(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+        name, build = item
+        return name, replace_table(build(), f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(publish, answers.items()))
     return spark.createDataFrame(counts, ANSWER_SUMMARY)
 
 
