@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from dabba.sources.storage import reliable_checkpoint
+
 SUMMARY_SCHEMA = StructType(
     [StructField("value", LongType(), True), StructField("count", LongType(), False), StructField("is_total", LongType(), False)]
 )
@@ -61,7 +63,7 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
     """
     parts = df.select(column).mapInPandas(_summarise(k, column), SUMMARY_SCHEMA)
     summed = parts.groupBy("value", "is_total").agg(F.sum("count").alias("count"))
-    summed = summed.checkpoint()
+    summed = reliable_checkpoint(summed)
     n_total = summed.where(F.col("is_total") == 1).agg(F.sum("count")).scalar()
     counters = summed.where(F.col("is_total") == 0)
     cut = counters.orderBy(F.desc("count")).limit(k + 1)

@@ -8,7 +8,7 @@ folder.  Nothing here falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,3 +59,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession, job: str) -> str:
     """Default output folder of a job: ``<warehouse>/dabba/<job>``."""
     return f"{warehouse_dir(spark)}/dabba/{job}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    Survives the loss of executors (the data lives in the checkpoint folder,
+    not on executor disks).
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

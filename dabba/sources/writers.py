@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,12 +32,11 @@ def job_output(spark: SparkSession, job: str, data_dir: str, out_dir: str | None
 def replace_table(df: DataFrame, path: str) -> int:
     """Write ``df`` as the Parquet table at ``path``, replacing any earlier copy.
 
-    Returns the number of rows written, observed during the write itself (no
-    second pass over the data).  Running it again gives the same table.
+    Returns the number of rows written, counted from the written files'
+    footers (no data is read back).  Running it again gives the same table.
     """
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["n_rows"])
+    df.write.mode("overwrite").parquet(path)
+    return int(df.sparkSession.read.parquet(path).count())
 
 
 def append_batch(df: DataFrame, path: str, batch_id: str) -> None:
