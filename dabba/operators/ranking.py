@@ -16,7 +16,7 @@ The operators here never do that:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ def rank_within(
     ascending: bool = True,
     nulls_first: bool | None = None,
     out: str = "rnk",
+    annotate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``out``, the rank of ``value`` within each group of ``keys``.
 
@@ -52,6 +53,10 @@ def rank_within(
     ``"dense"`` (no gaps).  NULL keys form their own group; a NULL value sorts
     first by default when ascending and last when descending (Spark's default).
     Every input row is kept, repeats included.  The result is a BIGINT.
+
+    ``annotate`` may add columns to the small table of distinct (keys, value)
+    ranks before it is joined back, for lookups that depend only on the key
+    and the value (it must keep one row per (keys, value)).
     """
     if nulls_first is None:
         nulls_first = ascending
@@ -66,9 +71,12 @@ def rank_within(
     else:
         raise ValueError(f"unknown rank method {method!r}")
     ranked = ranked.drop("_n")
+    if annotate is not None:
+        ranked = annotate(ranked)
+    extra = [c for c in ranked.columns if c not in (*keys, value)]
     r = ranked.alias("_r")
     joined = df.alias("_d").join(r, _null_safe_on(df.alias("_d"), r, [*keys, value]), "inner")
-    return joined.select("_d.*", F.col(f"_r.{out}"))
+    return joined.select("_d.*", *[F.col(f"_r.{c}") for c in extra])
 
 
 def first_per_group(

@@ -76,7 +76,16 @@ def nearest_events(
 
     ``forward``: the earliest events on or after the anchor; ``backward``: the
     latest events on or before it.  Ties and repeats on that date are kept.
+
+    The nearest date is found on the distinct (key, date) pairs of the
+    events, which are few per key, and the events are then joined to it on
+    (key, date): the raw events are shuffled once, spread over their dates
+    rather than gathered by key.
     """
     side = "after" if direction == "forward" else "before"
-    matched = join_relative(events, anchors, key, time, anchor_time, side=side, inclusive=inclusive)
-    return first_per_group(matched, [key], time, ascending=(direction == "forward"))
+    dates = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, time).distinct()
+    matched = join_relative(dates, anchors, key, time, anchor_time, side=side, inclusive=inclusive)
+    nearest = first_per_group(matched, [key], time, ascending=(direction == "forward"))
+    return events.join(nearest, [key, time], "inner").select(
+        *events.columns, *[c for c in nearest.columns if c not in (key, time)]
+    )

@@ -179,10 +179,17 @@ def rank_member_transactions(purchases: DataFrame, memberships: DataFrame) -> Da
     """Rank purchases newest first; show the rank only for purchases made as a member.
 
     All of a user's purchases take part in the ranking (with gaps, NULL dates
-    last); purchases before joining, or by non-members, get rank '0' and label 'NA'.
+    last); purchases before joining, or by non-members, get rank '0' and label
+    'NA'.  Membership is looked up once per distinct (user, date), on the small
+    table the ranks are computed from, before it is joined back to the purchases.
     """
-    tagged = join_relative(purchases, memberships, "user_id", "sale_date", "member_since", side="after", how="left")
-    ranked = rank_within(tagged, ["user_id"], "sale_date", method="rank", ascending=False, nulls_first=False)
+
+    def with_membership(dates: DataFrame) -> DataFrame:
+        return join_relative(dates, memberships, "user_id", "sale_date", "member_since", side="after", how="left")
+
+    ranked = rank_within(
+        purchases, ["user_id"], "sale_date", method="rank", ascending=False, nulls_first=False, annotate=with_membership
+    )
     rnk = F.when(F.col("member_since").isNotNull(), F.col("rnk").cast("string")).otherwise(F.lit("0"))
     return ranked.select(
         "user_id",
