@@ -32,7 +32,7 @@ from dabba.functions.numbers import ratio
 from dabba.operators.ranking import first_per_group
 from dabba.plans.loyalty import cashback_from_ledger, ledger_from_spend
 from dabba.sources.schemas import ORDER_LINES
-from dabba.streaming.runtime import read_partials, run_partials
+from dabba.streaming.runtime import compact_partials, pending_batches, read_partials, run_partials
 
 # Pickups later than this many minute boundaries after ordering are slow.
 SLOW_PICKUP_MINUTES = 60
@@ -386,3 +386,64 @@ def slow_pickups_table(spark: SparkSession, out_dir: str, threshold: int = SLOW_
     return slow.select(
         "order_id", "driver_id", "pickup_ts", "lag_minutes", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("_unit")
     ).drop("_unit")
+
+
+# ---------------------------------------------------------------------------
+# Compaction: each fold maps partials to equivalent partials of the same schema
+# ---------------------------------------------------------------------------
+
+
+def _fold_sum(keys: list[str], values: list[str]):
+    def fold(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+
+    return fold
+
+
+def _fold_first_purchases(parts: DataFrame) -> DataFrame:
+    first = first_per_group(parts, ["user_id"], "sale_date", ascending=True, nulls_first=True)
+    return first.groupBy("user_id", "sale_date", "product_id").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def _fold_slow_pickups(parts: DataFrame) -> DataFrame:
+    pickups = (
+        parts.where("is_pickup")
+        .groupBy("order_id", "driver_id", "pickup_ts")
+        .agg(F.sum("n").cast("bigint").alias("n"))
+        .select(F.lit(True).alias("is_pickup"), "order_id", "driver_id", "pickup_ts",
+                F.lit(None).cast("timestamp_ntz").alias("order_ts"), "n")
+    )
+    placed = (
+        parts.where(~F.col("is_pickup"))
+        .groupBy("order_id")
+        .agg(F.min("order_ts").alias("order_ts"))
+        .select(F.lit(False).alias("is_pickup"), "order_id", F.lit(None).cast("bigint").alias("driver_id"),
+                F.lit(None).cast("timestamp_ntz").alias("pickup_ts"), "order_ts", F.lit(None).cast("bigint").alias("n"))
+    )
+    return pickups.unionByName(placed)
+
+
+# For each streaming analysis: (sub-folder of its output, partial schema, fold).
+FOLDS = {
+    "items_by_hour": [("", _HOURS, _fold_sum(["hour_bracket"], ["n_items"]))],
+    "orders_per_hour_window": [
+        ("units", _WINDOW_UNITS, _fold_sum(["window_start"], ["n_items"])),
+        ("orders", _WINDOW_ORDERS, _fold_sum(["window_start"], ["n_orders"])),
+    ],
+    "driver_success_rate": [("", _SUCCESS, _fold_sum(["driver_id"], ["n_ok", "n_rows"]))],
+    "delivered_items_by_type": [("", _ITEMS, _fold_sum(["item_id"], ["n_items"]))],
+    "spend_per_user": [("", _SPEND, _fold_sum(["user_id"], ["total_spent"]))],
+    "visit_days": [("", _DAYS, _fold_sum(["user_id"], ["n_days"]))],
+    "first_purchases": [("", _FIRSTS, _fold_first_purchases)],
+    "cashback_per_user": [("", _LEDGER_SPEND, _fold_sum(["user_id", "product_id"], ["spend"]))],
+    "daily_revenue": [("", _DAILY, _fold_sum(["sale_date"], ["n_purchases", "revenue"]))],
+    "slow_pickups": [("", _PICKUPS, _fold_slow_pickups)],
+}
+
+
+def compact(spark: SparkSession, analysis: str, out_dir: str, min_batches: int = 1) -> None:
+    """Fold an analysis' partials into snapshots once ``min_batches`` new batches have accumulated."""
+    for sub, schema, fold in FOLDS[analysis]:
+        folder = f"{out_dir}/{sub}".rstrip("/")
+        if pending_batches(spark, folder, schema) >= min_batches:
+            compact_partials(spark, folder, schema, fold)

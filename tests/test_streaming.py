@@ -16,7 +16,8 @@ import pytest
 from dabba import jobs
 from dabba.plans.reference import reference_sql
 from dabba.sources.writers import job_output
-from dabba.streaming.runtime import stream_checkpoint
+from dabba.streaming import analyses
+from dabba.streaming.runtime import latest_snapshot, stream_checkpoint
 from tests.compare import assert_same, duckdb_connection
 
 STREAMED = ("order_lines", "deliveries", "purchases")
@@ -53,8 +54,17 @@ def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name):
     out = str(tmp_path / "out")
     job = getattr(jobs, name)
 
-    land(landing_src, landing, range(0, 3))
+    land(landing_src, landing, range(0, 2))
     job(spark, str(landing), out).collect()
+    land(landing_src, landing, range(2, 3))
+    job(spark, str(landing), out).collect()
+    # Fold what has arrived so far into a snapshot; later rounds add partials after it.
+    analysis = name.removeprefix("stream_")
+    if analysis in analyses.FOLDS:
+        analyses.compact(spark, analysis, out, min_batches=1)
+        assert all(
+            latest_snapshot(spark, f"{out}/{sub}".rstrip("/")) is not None for sub, _, _ in analyses.FOLDS[analysis]
+        )
 
     land(landing_src, landing, range(3, N_CHUNKS))
     job(spark, str(landing), out).collect()
