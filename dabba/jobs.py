@@ -137,6 +137,15 @@ def driver_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.driver_speed_summary(t.deliveries, t.order_lines)
 
 
+def item_popularity_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.item_popularity_by_hour(t.order_lines, t.menu)
+
+
+def driver_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.driver_daily_load(Tables(spark, data_dir).deliveries)
+
+
 def prep_time_item_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return delivery.prep_time_item_correlation(t.order_lines, t.deliveries)
@@ -250,6 +259,10 @@ def order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.order_frequency(Tables(spark, data_dir).purchases)
 
 
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.repeat_purchase_rate(Tables(spark, data_dir).purchases)
+
+
 # ---------------------------------------------------------------------------
 # Profiles and roll-ups
 # ---------------------------------------------------------------------------

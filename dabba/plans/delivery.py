@@ -285,6 +285,8 @@ __all__ = [
     "duration_unit_position",
     "exclusions_and_extras",
     "first_pickup_per_order",
+    "item_popularity_by_hour",
+    "driver_daily_load",
     "items_by_hour",
     "items_per_order",
     "largest_delivered_orders",
@@ -298,3 +300,32 @@ __all__ = [
     "total_items",
     "unique_customers",
 ]
+
+
+def item_popularity_by_hour(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Units of each menu item per hour of day, to plan kitchen stock for peak hours.
+
+    Lines are counted per (item, hour bracket) first, then the (small) menu
+    is joined for the name; items missing from the menu and NULL items give
+    no row, lines with no order time fall in the '-' bracket.
+    """
+    counts = lines.where(F.col("item_id").isNotNull()).groupBy(
+        "item_id", hour_bracket("order_ts").alias("hour_bracket")
+    ).agg(F.count(F.lit(1)).alias("n_items"))
+    return counts.join(menu.select("item_id", "item_name"), "item_id", "inner").select(
+        "item_id", "item_name", "hour_bracket", "n_items"
+    )
+
+
+def driver_daily_load(deliveries: DataFrame) -> DataFrame:
+    """Deliveries picked up, kilometres and mean parsed duration per driver and day of pickup.
+
+    Counts every picked-up row of a known driver, repeats included; distances
+    and durations that do not parse are skipped in the sum and the mean.
+    """
+    picked = deliveries.where(F.col("pickup_ts").isNotNull() & F.col("driver_id").isNotNull())
+    return picked.groupBy("driver_id", F.to_date("pickup_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.sum(parse_distance_km("distance")).cast("double").alias("total_km"),
+        F.avg(parse_duration_minutes("duration")).alias("avg_duration_minutes"),
+    )

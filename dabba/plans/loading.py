@@ -33,17 +33,21 @@ SUMMARY = StructType([StructField("table_name", StringType()), StructField("n_ro
 ANSWER_SUMMARY = StructType([StructField("analysis", StringType()), StructField("n_rows", LongType())])
 
 
-def load_tables(spark: SparkSession, data_dir: str, out_dir: str, names: Iterable[str]) -> DataFrame:
+def load_tables(
+    spark: SparkSession, data_dir: str, out_dir: str, names: Iterable[str], parallelism: int = 4
+) -> DataFrame:
     """Read each raw table with its declared schema and write it unchanged under ``out_dir``.
 
     No deduplication, trimming or NULL filling: identical order lines are
     separate units and dirty text is cleaned later.  A file whose columns do
-    not read as the declared types fails the job.
+    not read as the declared types fails the job.  Tables load concurrently.
     """
-    counts = []
-    for name in names:
-        n = replace_table(read_table(spark, data_dir, name), f"{out_dir}/{name}")
-        counts.append((name.lower(), n))
+
+    def load(name: str) -> tuple[str, int]:
+        return name.lower(), replace_table(read_table(spark, data_dir, name), f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(load, names))
     return spark.createDataFrame(counts, SUMMARY)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dabba.operators.ranking import rank_among, top_with_ties
@@ -57,3 +57,24 @@ def order_frequency(purchases: DataFrame) -> DataFrame:
         F.datediff("_last", "_first").cast("double") / (F.col("n_days") - 1).cast("double"),
     )
     return per_user.select("user_id", "n_purchases", "n_days", gap.alias("avg_gap_days"))
+
+
+def repeat_purchase_rate(purchases: DataFrame, days: int = 90) -> DataFrame:
+    """Share of each product's buyers who bought it again within ``days`` days.
+
+    A buyer repeats when two of their distinct purchase dates of the product
+    are at most ``days`` apart.  Gaps are taken between consecutive distinct
+    dates of one (buyer, product), a group bounded by the calendar.
+    """
+    dated = (
+        purchases.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("sale_date").isNotNull())
+        .select("user_id", "product_id", "sale_date")
+        .distinct()
+    )
+    w = Window.partitionBy("user_id", "product_id").orderBy("sale_date")
+    gaps = dated.withColumn("_gap", F.datediff("sale_date", F.lag("sale_date").over(w)))
+    per_buyer = gaps.groupBy("user_id", "product_id").agg(F.max(F.col("_gap") <= days).alias("_repeat"))
+    return per_buyer.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_buyers"),
+        F.count_if(F.col("_repeat")).alias("n_repeat_buyers"),
+    ).withColumn("repeat_rate", F.col("n_repeat_buyers").cast("double") / F.col("n_buyers").cast("double"))
