@@ -163,11 +163,6 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def nulls_first_key(c: Column) -> Column:
-    """Sort helper: 0 for NULL, 1 otherwise, so NULLs order first in a struct."""
-    return F.when(c.isNull(), F.lit(0)).otherwise(F.lit(1))
-
-
 def rank_where(cond: Column, rank: Column, otherwise: str = "NA") -> Column:
     """The rank as text where ``cond`` holds, else a placeholder label."""
     return F.when(cond, rank.cast("string")).otherwise(F.lit(otherwise))

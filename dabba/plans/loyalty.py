@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabba.functions.numbers import int_div
-from dabba.operators.ranking import first_per_group, most_frequent, rank_within, top_with_ties
+from dabba.operators.ranking import first_per_group, most_frequent, rank_where, rank_within, top_with_ties
 from dabba.operators.temporal import join_relative, join_within, nearest_events
 
 # Cash value of one loyalty point.
@@ -190,7 +190,7 @@ def rank_member_transactions(purchases: DataFrame, memberships: DataFrame) -> Da
     ranked = rank_within(
         purchases, ["user_id"], "sale_date", method="rank", ascending=False, nulls_first=False, annotate=with_membership
     )
-    rnk = F.when(F.col("member_since").isNotNull(), F.col("rnk").cast("string")).otherwise(F.lit("0"))
+    rnk = rank_where(F.col("member_since").isNotNull(), F.col("rnk"), otherwise="0")
     return ranked.select(
         "user_id",
         "sale_date",
