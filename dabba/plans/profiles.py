@@ -86,19 +86,30 @@ def customer_delivery_profile(lines: DataFrame, deliveries: DataFrame) -> DataFr
 
 
 def monthly_order_volume(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Orders, units, delivered orders and cancelled orders per calendar month of ordering."""
+    """Orders, units, delivered orders and cancelled orders per calendar month of ordering.
+
+    Two aggregation levels instead of several distinct counts: first one row
+    per (order, month) with its units and delivery status, then the month
+    totals.  The first level is keyed by the order, so it reuses the join's
+    partitioning on ``order_id``, and no line is ever duplicated.
+    """
     status = deliveries.groupBy("order_id").agg(
         F.max((~is_cancelled("cancellation")).cast("int")).alias("_ok"),
         F.max(is_cancelled("cancellation").cast("int")).alias("_cancel"),
     )
     joined = lines.select("order_id", "item_id", "order_ts").join(status, "order_id", "left")
-    return joined.groupBy(
-        F.year("order_ts").cast("int").alias("year"), F.month("order_ts").cast("int").alias("month")
+    per_order = joined.groupBy(
+        "order_id", F.year("order_ts").cast("int").alias("year"), F.month("order_ts").cast("int").alias("month")
     ).agg(
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count("item_id").alias("n_items"),
-        F.count_distinct(F.when(F.col("_ok") == 1, F.col("order_id"))).alias("n_delivered"),
-        F.count_distinct(F.when(F.col("_cancel") == 1, F.col("order_id"))).alias("n_cancelled"),
+        F.count("item_id").alias("_units"),
+        F.max("_ok").alias("_ok"),
+        F.max("_cancel").alias("_cancel"),
+    )
+    return per_order.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("_units").cast("bigint").alias("n_items"),
+        F.count_if(F.col("_ok") == 1).alias("n_delivered"),
+        F.count_if(F.col("_cancel") == 1).alias("n_cancelled"),
     )
 
 
