@@ -25,7 +25,7 @@ from dabba.functions.cleaning import (
 )
 from dabba.functions.dates import hour_bracket, weekday_name
 from dabba.plans.profiles import parsed_signups
-from dabba.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES
+from dabba.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES, MEMBERSHIPS
 from dabba.sources.tables import read_table
 from dabba.sources.writers import append_batch, merge_earliest, read_batches, read_version, replace_table
 
@@ -155,8 +155,4 @@ def upsert_memberships(spark: SparkSession, batches: Iterable[DataFrame], target
     for batch in batches:
         schema = StructType([batch.schema["user_id"], batch.schema["member_since"]])
         merge_earliest(spark, target, batch, "user_id", "member_since")
-    if schema is None:
-        from dabba.sources.schemas import MEMBERSHIPS
-
-        schema = MEMBERSHIPS
-    return read_version(spark, target, schema)
+    return read_version(spark, target, schema or MEMBERSHIPS)
