@@ -27,7 +27,14 @@ from dabba.functions.dates import hour_bracket, weekday_name
 from dabba.plans.profiles import parsed_signups
 from dabba.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES, MEMBERSHIPS
 from dabba.sources.tables import read_table
-from dabba.sources.writers import append_batch, merge_earliest, read_batches, read_version, replace_table
+from dabba.sources.writers import (
+    append_batch,
+    compact_earliest,
+    merge_earliest,
+    read_batches,
+    read_earliest,
+    replace_table,
+)
 
 SUMMARY = StructType([StructField("table_name", StringType()), StructField("n_rows", LongType())])
 ANSWER_SUMMARY = StructType([StructField("analysis", StringType()), StructField("n_rows", LongType())])
@@ -150,9 +157,13 @@ def append_batches(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]]
 
 
 def upsert_memberships(spark: SparkSession, batches: Iterable[DataFrame], target: str) -> DataFrame:
-    """Merge membership batches into one table keyed by user, keeping each first joining date."""
-    schema = None
+    """Merge membership batches into one table keyed by user, keeping each first joining date.
+
+    Each batch costs a write proportional to its size; the partials are
+    compacted into a snapshot once many have accumulated.
+    """
+    schema = StructType([MEMBERSHIPS["user_id"], MEMBERSHIPS["member_since"]])
     for batch in batches:
-        schema = StructType([batch.schema["user_id"], batch.schema["member_since"]])
-        merge_earliest(spark, target, batch, "user_id", "member_since")
-    return read_version(spark, target, schema or MEMBERSHIPS)
+        merge_earliest(spark, target, batch.select("user_id", "member_since"), "user_id", "member_since")
+    compact_earliest(spark, target, schema, "user_id", "member_since")
+    return read_earliest(spark, target, schema, "user_id", "member_since")

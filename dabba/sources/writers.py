@@ -12,7 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from dabba.sources.partials import compact_partials, partials_path, pending_batches, read_partials
 
 from dabba.sources.storage import output_root
 
@@ -60,43 +62,57 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
         raise
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed ``version=<n>`` folder of a versioned table, or None.
+def merge_earliest(
+    spark: SparkSession, path: str, batch: DataFrame, key: str, value: str, batch_id: int | None = None
+) -> int:
+    """Merge a batch into a table keyed by ``key``, keeping the earliest non-NULL ``value``.
 
-    A version whose write never committed has no data files and is not seen.
+    The batch is reduced to one row per key and written as its own partial
+    (``partials/batch_id=<n>``): the work is proportional to the batch, not
+    to the table.  The table is the fold of the partials (earliest non-NULL
+    value per key; a NULL never replaces a known value; no key is ever
+    dropped), read with :func:`read_earliest`.  Merging is idempotent: the
+    same rows merged again, under any batch id, change nothing.  Without a
+    ``batch_id`` the next free one is used.  Returns the batch id.
     """
+    reduced = batch.groupBy(key).agg(F.min(value).alias(value))
+    if batch_id is None:
+        batch_id = next_batch_id(spark, path, StructType([batch.schema[key], batch.schema[value]]))
+    reduced.write.mode("overwrite").parquet(f"{partials_path(path)}/batch_id={batch_id}")
+    return batch_id
+
+
+def next_batch_id(spark: SparkSession, path: str, schema: StructType) -> int:
+    """One more than the highest batch id written to a partial table (0 for a new table)."""
     try:
-        row = spark.read.parquet(path).agg(F.max("version").alias("v")).first()
+        last = (
+            spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType(), True)]))
+            .parquet(partials_path(path))
+            .agg(F.max("batch_id"))
+            .first()[0]
+        )
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
+            return 0
         raise
-    return None if row is None or row["v"] is None else int(row["v"])
+    return 0 if last is None else int(last) + 1
 
 
-def read_version(spark: SparkSession, path: str, schema: StructType, version: int | None = None) -> DataFrame:
-    """One version of a versioned table (the latest committed by default); empty if none."""
-    if version is None:
-        version = latest_version(spark, path)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/version={version}")
+def earliest_fold(key: str, value: str):
+    """Fold of merge partials: earliest non-NULL value per key."""
 
+    def fold(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(key).agg(F.min(value).alias(value))
 
-def merge_earliest(spark: SparkSession, path: str, batch: DataFrame, key: str, value: str) -> int:
-    """Merge a batch into a table keyed by ``key``, keeping the earliest non-NULL ``value``.
+    return fold
 
-    New keys are inserted; for known keys the value becomes the earlier of
-    the stored and arriving ones, and a NULL never replaces a known value.
-    No key is ever deleted.  The merged table is written as a new version,
-    so readers never see a half-merged table and a stop mid-write leaves the
-    previous version current.  The merge is idempotent: submitting the same
-    batch again yields the same rows.  Returns the new version number.
-    """
-    schema = StructType([batch.schema[key], batch.schema[value]])
-    current = latest_version(spark, path)
-    base = read_version(spark, path, schema, current)
-    merged = base.unionByName(batch.select(key, value)).groupBy(key).agg(F.min(value).alias(value))
-    version = 0 if current is None else current + 1
-    merged.write.mode("overwrite").parquet(f"{path}/version={version}")
-    return version
+
+def read_earliest(spark: SparkSession, path: str, schema: StructType, key: str, value: str) -> DataFrame:
+    """The merged table: one row per key with its earliest non-NULL value."""
+    return earliest_fold(key, value)(read_partials(spark, path, schema))
+
+
+def compact_earliest(spark: SparkSession, path: str, schema: StructType, key: str, value: str, min_batches: int = 16) -> None:
+    """Fold merge partials into a snapshot once ``min_batches`` have accumulated."""
+    if pending_batches(spark, path, schema) >= min_batches:
+        compact_partials(spark, path, schema, earliest_fold(key, value))

@@ -11,7 +11,7 @@ from dabba.operators import ranking, temporal
 from dabba.plans import loading, loyalty
 from dabba.sources import schemas
 from dabba.sources.tables import read_table
-from dabba.sources.writers import append_batch, merge_earliest, read_batches, read_version
+from dabba.sources.writers import append_batch, compact_earliest, merge_earliest, read_batches, read_earliest
 
 T = dt.datetime
 D = dt.date
@@ -182,9 +182,13 @@ def test_batch_append_and_merge(spark, tmp_path):
     b2 = spark.createDataFrame([(1, D(2020, 1, 1)), (2, D(2021, 1, 1)), (3, None), (1, None)], schemas.MEMBERSHIPS)
     merge_earliest(spark, members, b1, "user_id", "member_since")
     merge_earliest(spark, members, b2, "user_id", "member_since")
+    expected = [(1, D(2020, 1, 1)), (2, D(2021, 1, 1)), (3, None)]
+    assert sorted(map(tuple, read_earliest(spark, members, schemas.MEMBERSHIPS, "user_id", "member_since").collect())) == expected
+    compact_earliest(spark, members, schemas.MEMBERSHIPS, "user_id", "member_since", min_batches=1)
+    # Resubmitting a batch, after compaction, changes nothing.
     merge_earliest(spark, members, b1, "user_id", "member_since")
-    got = sorted(map(tuple, read_version(spark, members, schemas.MEMBERSHIPS).collect()))
-    assert got == [(1, D(2020, 1, 1)), (2, D(2021, 1, 1)), (3, None)]
+    merge_earliest(spark, members, b2, "user_id", "member_since", batch_id=1)
+    assert sorted(map(tuple, read_earliest(spark, members, schemas.MEMBERSHIPS, "user_id", "member_since").collect())) == expected
 
 
 def test_points_need_summed_spend(spark):
