@@ -5,9 +5,10 @@ of them triggers an action.  Order lines are a bag: two identical lines are
 two units ordered, so nothing here deduplicates them.
 
 Every analysis keeps its own definition of "delivered", because the
-questions behind them use different ones: a delivery row whose cancellation
-text is not a cancellation reason (``is_cancelled``), a row whose text does
-not mention cancelling (``mentions_cancellation``), or a row with a pickup.
+business questions behind them use different ones: a delivery row whose
+cancellation text is not a cancellation reason (``is_cancelled``), a row
+whose text does not mention cancelling (``mentions_cancellation``), or a row
+with a pickup.
 """
 
 from __future__ import annotations
@@ -139,10 +140,11 @@ def successful_orders_per_driver(deliveries: DataFrame) -> DataFrame:
 
 
 def successful_orders_per_driver_as_written(deliveries: DataFrame) -> DataFrame:
-    """The per-driver success count exactly as the original question's query states it.
+    """The per-driver count in its historical, literal form, kept for comparison with old reports.
 
     It filters with ``NOT IN`` (which also drops NULL cancellations) and counts
-    distinct drivers, so every driver gets 1 and the NULL-driver row 0.
+    distinct drivers, so every driver gets 1 and the NULL-driver row 0; use
+    :func:`successful_orders_per_driver` for the number of orders.
     """
     text = F.lower(F.rtrim("cancellation"))
     kept = deliveries.where(F.col("cancellation").isNotNull() & ~text.isin("cancellation", "customer cancellation"))

@@ -1,7 +1,7 @@
-"""Golden answers on the small seed tables of the original delivery and loyalty questions.
+"""Golden answers on small hand-built delivery and loyalty tables.
 
-The seed rows are built here; the expected answers were worked out by hand
-from the questions' definitions.
+The rows are made up for these tests; the expected answers were worked out
+by hand from each analysis' definition.
 """
 
 import datetime as dt
