@@ -58,9 +58,17 @@ def repeated_delivery_records(deliveries: DataFrame) -> DataFrame:
     """Orders with several delivery rows, telling exact re-sends from conflicting versions.
 
     Identical rows (NULL equal to NULL) collapse into one version; an order
-    with more than one version has conflicting records.
+    with more than one version has conflicting records.  Rows are mostly
+    distinct, so combining them before a shuffle saves little: they are
+    partitioned once by order, which serves both groupings without a second
+    exchange.
     """
-    versions = deliveries.groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    versions = (
+        deliveries.select(*DELIVERY_COLUMNS)
+        .repartition("order_id")
+        .groupBy(*DELIVERY_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     per_order = versions.groupBy("order_id").agg(
         F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
     )
