@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from decimal import Decimal
 
@@ -69,5 +68,3 @@ def assert_same(df, con, sql):
         diff = [(a, b) for a, b in zip(s_rows, d_rows) if a != b][:5]
         raise AssertionError(f"rows differ, first pairs: {diff}")
 
-
-__all__ = ["assert_same", "canonical", "duckdb_connection", "dt"]

@@ -14,7 +14,7 @@ def data_root() -> Path:
 def spark(tmp_path_factory):
     warehouse = tmp_path_factory.mktemp("warehouse")
     session = get_session(
-        "local[4]",
+        "local[*]",
         shuffle_partitions=8,
         **{
             "spark.sql.warehouse.dir": str(warehouse),
