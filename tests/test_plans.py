@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from dabba import jobs
 from dabba.plans import delivery, loyalty
+from dabba.plans.reference import reference_sql
 from dabba.sources.tables import Tables
+from tests.compare import assert_same, duckdb_connection
 
 EXACT = [
     "items_per_order", "total_items", "unique_customers", "successful_orders_per_driver",
@@ -84,3 +86,27 @@ def test_user_ranks_window_only_over_distinct_dates(spark, sf0001):
     assert window_at >= 0
     below = plan[window_at:]
     assert "Aggregate [user_id" in below
+
+
+JOIN_HEAVY = [
+    "delivered_items_by_type", "avg_pickup_minutes", "avg_distance_per_customer", "first_purchases",
+    "favourite_products", "first_purchase_as_member", "last_purchase_before_membership", "rank_transactions",
+    "rank_member_transactions", "spend_before_membership", "first_year_points", "cashback_per_user",
+    "driver_scorecard", "customer_delivery_profile", "member_spend_before_after", "largest_delivered_orders",
+]
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan every join as a shuffle join, as on tables too large to broadcast."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield spark
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+@pytest.mark.parametrize("name", JOIN_HEAVY)
+def test_shuffle_joins_give_the_same_answers(without_broadcasts, odd, name):
+    df = getattr(jobs, name)(without_broadcasts, odd)
+    assert "BroadcastHashJoin" not in plan_text(df) or name == "largest_delivered_orders"
+    assert_same(df, duckdb_connection(odd), reference_sql(name))
