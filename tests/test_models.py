@@ -15,11 +15,15 @@ def data_dir(sf0001):
 
 def test_cancellation_classifier_held_out(spark, data_dir):
     scored = jobs.cancellation_classifier(spark, data_dir)
-    rows = scored.collect()
+    everything = scored.collect()
+    assert all(0.0 <= r["cancel_probability"] <= 1.0 for r in everything)
+    t = Tables(spark, data_dir)
+    with_both = t.order_lines.select("order_id").distinct().join(t.deliveries.select("order_id").distinct(), "order_id")
+    assert len(everything) == with_both.count(), "every order with lines and deliveries is scored"
+    flagged = scored.where(F.col("held_out") != models.holdout("order_id")).count()
+    assert flagged == 0
+    rows = [r for r in everything if r["held_out"]]
     assert rows
-    assert all(0.0 <= r["cancel_probability"] <= 1.0 for r in rows)
-    held = scored.select("order_id").where(~models.holdout("order_id")).count()
-    assert held == 0, "only held-out orders are scored"
     base = sum(r["cancelled"] for r in rows) / len(rows)
     majority = max(base, 1 - base)
     accuracy = sum(r["cancelled"] == r["predicted_cancelled"] for r in rows) / len(rows)
