@@ -12,16 +12,22 @@ O(k + batch), whatever the number of distinct values.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dabba.sources.storage import reliable_checkpoint
 
+# The per-batch functions below run in Python workers; ship this module's
+# code with them so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = StructType(
     [StructField("value", LongType(), True), StructField("count", LongType(), False), StructField("is_total", LongType(), False)]
 )
