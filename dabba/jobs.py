@@ -146,6 +146,14 @@ def driver_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.driver_daily_load(Tables(spark, data_dir).deliveries)
 
 
+def customer_reorder_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.customer_reorder_interval(Tables(spark, data_dir).order_lines)
+
+
+def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.cancellation_reasons(Tables(spark, data_dir).deliveries)
+
+
 def prep_time_item_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return delivery.prep_time_item_correlation(t.order_lines, t.deliveries)

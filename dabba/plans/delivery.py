@@ -13,7 +13,7 @@ with a pickup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dabba.functions.cleaning import (
@@ -288,6 +288,8 @@ __all__ = [
     "exclusions_and_extras",
     "first_pickup_per_order",
     "item_popularity_by_hour",
+    "customer_reorder_interval",
+    "cancellation_reasons",
     "driver_daily_load",
     "items_by_hour",
     "items_per_order",
@@ -331,3 +333,53 @@ def driver_daily_load(deliveries: DataFrame) -> DataFrame:
         F.sum(parse_distance_km("distance")).cast("double").alias("total_km"),
         F.avg(parse_duration_minutes("duration")).alias("avg_duration_minutes"),
     )
+
+
+def customer_reorder_interval(lines: DataFrame) -> DataFrame:
+    """Median days between a customer's consecutive order days, to time reminders.
+
+    Works on each customer's distinct order days (a group bounded by the
+    calendar, even for the largest customer); the median interpolates
+    between the two middle gaps.  Customers with a single order day get no
+    row; lines without customer or order time are ignored.
+    """
+    days = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
+        .select("customer_id", F.to_date("order_ts").alias("day"))
+        .distinct()
+    )
+    w = Window.partitionBy("customer_id").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(w))).where(F.col("gap").isNotNull())
+    return gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_gaps"),
+        F.percentile(F.col("gap"), F.lit(0.5)).alias("median_gap_days"),
+    )
+
+
+# Reason families of cancellation texts, tested in this order on the
+# lower-cased text: the first family whose words appear wins.
+REASON_FAMILIES = (
+    ("customer", ("customer",)),
+    ("shop", ("shop", "restaurant")),
+    ("rider", ("rider", "driver")),
+)
+
+
+def cancellation_family(c: str = "cancellation") -> F.Column:
+    """Reason family of a text that mentions cancelling; NULL for texts that do not."""
+    low = F.lower(F.col(c))
+    family = F.lit("other")
+    for name, words in reversed(REASON_FAMILIES):
+        hit = F.lit(False)
+        for word in words:
+            hit = hit | low.contains(word)
+        family = F.when(hit, F.lit(name)).otherwise(family)
+    return F.when(mentions_cancellation(c), family)
+
+
+def cancellation_reasons(deliveries: DataFrame) -> DataFrame:
+    """Cancellation texts grouped into reason families, with rows and distinct orders per family."""
+    tagged = deliveries.select("order_id", cancellation_family("cancellation").alias("family"))
+    return tagged.where(F.col("family").isNotNull()).groupBy("family").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("order_id").alias("n_orders")
+    )
