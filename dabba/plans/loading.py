@@ -1,7 +1,7 @@
 """Load, clean and publish jobs: they read raw tables and write tables.
 
 Every job writes with Spark's commit protocol and in overwrite mode (or as a
-new batch or version), so running it twice, or again after a stop, leaves
+new batch or partial), so running it twice, or again after a stop, leaves
 the same tables.  Each returns a small DataFrame describing what it wrote.
 """
 

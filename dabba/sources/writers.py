@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dabba.sources.partials import compact_partials, partials_path, pending_batches, read_partials
-
 from dabba.sources.storage import output_root
 
 

@@ -17,7 +17,7 @@ from dabba import jobs
 from dabba.plans.reference import reference_sql
 from dabba.sources.writers import job_output
 from dabba.streaming import analyses
-from dabba.streaming.runtime import latest_snapshot, stream_checkpoint
+from dabba.streaming.runtime import latest_snapshot, stream_checkpoint, stream_table
 from tests.compare import assert_same, duckdb_connection
 
 STREAMED = ("order_lines", "deliveries", "purchases")
@@ -84,3 +84,21 @@ def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name):
         if crc.exists():
             crc.unlink()
     assert_same(job(spark, str(landing), out), con, reference_sql(name))
+
+
+def test_continuous_query_picks_up_new_files(spark, tmp_path, landing_src):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out = str(tmp_path / "out")
+    land(landing_src, landing, range(0, 2))
+    query = analyses.start_items_by_hour(
+        stream_table(spark, str(landing), "order_lines"), out, str(tmp_path / "checkpoint"), once=False
+    )
+    try:
+        query.processAllAvailable()
+        land(landing_src, landing, range(2, N_CHUNKS))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    con = duckdb_connection(str(landing_src))
+    assert_same(analyses.items_by_hour_table(spark, out), con, reference_sql("items_by_hour"))
