@@ -213,3 +213,14 @@ def test_conform_casts_and_refuses_bad_values(spark):
     bad = spark.createDataFrame([("seven", "2021-01-01")], "driver_id string, registered_on string")
     with pytest.raises(Exception):
         conform(bad, schemas.DRIVERS).collect()
+
+
+def test_command_line_runner(spark, sf0001, tmp_path, capsys):
+    from dabba.__main__ import main
+
+    out = str(tmp_path / "top")
+    assert main(["top_selling_products", sf0001, "--out", out]) == 0
+    assert "rows written" in capsys.readouterr().out
+    assert spark.read.parquet(out).count() >= 10
+    assert main(["total_items", sf0001, "--show", "1"]) == 0
+    assert "n_items" in capsys.readouterr().out
