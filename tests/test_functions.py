@@ -1,4 +1,7 @@
-"""Column functions and operators on small, odd inputs built here."""
+"""Column functions and operators on small, odd inputs built here.
+
+All rows and texts in this module are made up for the tests.
+"""
 
 import datetime as dt
 import random
