@@ -262,13 +262,40 @@ def driver_speed_summary(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def exact_moments(x: F.Column, y: F.Column) -> list[F.Column]:
+    """Aggregates n, centred co-moments n*Sum(xy) - Sum(x)Sum(y) etc. of two integer columns, exactly.
+
+    Sums are taken in ``decimal(38,0)``, so no rounding or cancellation error
+    arises and the result does not depend on the order rows are summed in.
+    Returns ``[n, sxx, syy, sxy, sum_x, sum_y]`` as columns.
+    """
+    big = "decimal(38,0)"
+    xd, yd = x.cast(big), y.cast(big)
+    n = F.count(F.lit(1)).cast(big)
+    sx, sy = F.sum(xd), F.sum(yd)
+    return [
+        n.alias("n"),
+        (n * F.sum(xd * xd) - sx * sx).alias("sxx"),
+        (n * F.sum(yd * yd) - sy * sy).alias("syy"),
+        (n * F.sum(xd * yd) - sx * sy).alias("sxy"),
+        sx.alias("sum_x"),
+        sy.alias("sum_y"),
+    ]
+
+
 def prep_time_item_correlation(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Pearson correlation of unit count and preparation minutes over picked-up orders."""
+    """Pearson correlation of unit count and preparation minutes over picked-up orders.
+
+    Computed from exact integer moments, then once in floating point:
+    sxy / sqrt(sxx * syy).  NULL with fewer than two orders or no variance.
+    """
     per_order = prep_time_by_order(lines, deliveries).where(F.col("prep_minutes").isNotNull())
-    n = F.count(F.lit(1))
-    corr = F.corr(F.col("n_items").cast("double"), F.col("prep_minutes").cast("double"))
-    return per_order.agg(n.alias("n_orders"), F.when(n >= 2, corr).alias("correlation")).select(
-        "n_orders", F.when(~F.isnan("correlation"), F.col("correlation")).alias("correlation")
+    m = per_order.agg(*exact_moments(F.col("n_items"), F.col("prep_minutes")))
+    sxx, syy, sxy = (F.col(c).cast("double") for c in ("sxx", "syy", "sxy"))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    return m.select(
+        F.col("n").cast("bigint").alias("n_orders"),
+        F.when(ok, sxy / F.sqrt(sxx * syy)).alias("correlation"),
     )
 
 
@@ -298,6 +325,7 @@ __all__ = [
     "pickup_lag",
     "prep_time_by_order",
     "prep_time_item_correlation",
+    "exact_moments",
     "speeds",
     "successful_orders_per_driver",
     "successful_orders_per_driver_as_written",

@@ -21,7 +21,7 @@ from dabba.functions.cleaning import (
 )
 from dabba.functions.dates import parse_mdy
 from dabba.functions.numbers import ratio
-from dabba.plans.delivery import avg_distance_per_customer, avg_pickup_minutes
+from dabba.plans.delivery import avg_distance_per_customer, avg_pickup_minutes, exact_moments
 from dabba.plans.loyalty import priced
 
 
@@ -219,30 +219,24 @@ def membership_cohort_revenue(memberships: DataFrame, purchases: DataFrame, prod
 def duration_from_distance_model(deliveries: DataFrame) -> DataFrame:
     """Least-squares line of delivery minutes on distance over delivered rows.
 
-    Uses the closed form from population moments (one aggregation pass):
-    slope = cov(km, min) / var(km), intercept = mean(min) - slope * mean(km),
-    rmse = sqrt(mean squared residual).  NULL fit with fewer than two
-    distinct distances.
+    Distances have two decimals, so hundredths of a kilometre are integers
+    and every moment is summed exactly (:func:`dabba.plans.delivery.exact_moments`);
+    floating point is used once, at the end: with b = sxy / sxx per
+    hundredth, slope = 100 b, intercept = (sum_y - b sum_x) / n and
+    rmse = sqrt((syy - sxy b) / n^2).  NULL fit with fewer than two distinct
+    distances (sxx = 0).
     """
     rows = deliveries.where(~is_cancelled("cancellation")).select(
-        parse_distance_km("distance").cast("double").alias("x"),
-        parse_duration_minutes("duration").cast("double").alias("y"),
+        (parse_distance_km("distance") * 100).cast("bigint").alias("x"),
+        parse_duration_minutes("duration").alias("y"),
     ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("x").alias("_nx"),
-        F.avg("x").alias("_mx"),
-        F.avg("y").alias("_my"),
-        F.var_pop("x").alias("_vx"),
-        F.var_pop("y").alias("_vy"),
-        F.covar_pop("x", "y").alias("_cxy"),
-    )
-    ok = F.col("_nx") >= 2
-    slope = F.when(ok, F.col("_cxy") / F.col("_vx"))
-    mse = F.greatest(F.col("_vy") - F.col("_cxy") * F.col("_cxy") / F.col("_vx"), F.lit(0.0))
-    return stats.select(
-        "n_rows",
-        F.when(ok, F.col("_my") - F.col("_cxy") / F.col("_vx") * F.col("_mx")).alias("intercept"),
-        slope.alias("slope"),
-        F.when(ok, F.sqrt(mse)).alias("rmse"),
+    m = rows.agg(*exact_moments(F.col("x"), F.col("y")))
+    n, sxx, syy, sxy, sx, sy = (F.col(c).cast("double") for c in ("n", "sxx", "syy", "sxy", "sum_x", "sum_y"))
+    ok = F.col("sxx") > 0
+    b = sxy / sxx
+    return m.select(
+        F.col("n").cast("bigint").alias("n_rows"),
+        F.when(ok, (sy - b * sx) / n).alias("intercept"),
+        F.when(ok, b * F.lit(100.0)).alias("slope"),
+        F.when(ok, F.sqrt(F.greatest((syy - sxy * b) / (n * n), F.lit(0.0)))).alias("rmse"),
     )

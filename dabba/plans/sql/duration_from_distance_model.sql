@@ -1,4 +1,4 @@
--- Least-squares line of minutes on kilometres over non-cancelled rows where both parse.
+-- Least-squares line of minutes on kilometres from exact integer moments (distance in hundredths).
 WITH texts AS (
     SELECT coalesce(lower(rtrim(cancellation)) IN ('cancellation', 'customer cancellation'), false) AS cancelled,
            trim(replace(lower(distance), 'km', '')) AS dist_t,
@@ -7,15 +7,20 @@ WITH texts AS (
                      ELSE lower(duration) END) AS dur_t
     FROM deliveries),
 parsed AS (
-    SELECT CAST(CASE WHEN regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(dist_t AS DECIMAL(12, 2)) END AS DOUBLE) AS x,
-           CAST(CASE WHEN regexp_full_match(dur_t, '[+-]?[0-9]+') THEN TRY_CAST(dur_t AS BIGINT) END AS DOUBLE) AS y
+    SELECT CAST(CASE WHEN regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(dist_t AS DECIMAL(12, 2)) END * 100 AS BIGINT) AS x,
+           CASE WHEN regexp_full_match(dur_t, '[+-]?[0-9]+') THEN TRY_CAST(dur_t AS BIGINT) END AS y
     FROM texts WHERE NOT cancelled),
-stats AS (
-    SELECT count(*) AS n_rows, count(DISTINCT x) AS nx, avg(x) AS mx, avg(y) AS my,
-           var_pop(x) AS vx, var_pop(y) AS vy, covar_pop(x, y) AS cxy
-    FROM parsed WHERE x IS NOT NULL AND y IS NOT NULL)
-SELECT n_rows,
-       CASE WHEN nx >= 2 THEN my - cxy / vx * mx END AS intercept,
-       CASE WHEN nx >= 2 THEN cxy / vx END AS slope,
-       CASE WHEN nx >= 2 THEN sqrt(greatest(vy - cxy * cxy / vx, 0.0)) END AS rmse
-FROM stats
+m AS (
+    SELECT CAST(count(*) AS HUGEINT) AS n,
+           CAST(count(*) AS HUGEINT) * sum(CAST(x AS HUGEINT) * x) - sum(CAST(x AS HUGEINT)) * sum(CAST(x AS HUGEINT)) AS sxx,
+           CAST(count(*) AS HUGEINT) * sum(CAST(y AS HUGEINT) * y) - sum(CAST(y AS HUGEINT)) * sum(CAST(y AS HUGEINT)) AS syy,
+           CAST(count(*) AS HUGEINT) * sum(CAST(x AS HUGEINT) * y) - sum(CAST(x AS HUGEINT)) * sum(CAST(y AS HUGEINT)) AS sxy,
+           sum(CAST(x AS HUGEINT)) AS sum_x, sum(CAST(y AS HUGEINT)) AS sum_y
+    FROM parsed WHERE x IS NOT NULL AND y IS NOT NULL),
+f AS (
+    SELECT *, CAST(sxy AS DOUBLE) / CAST(sxx AS DOUBLE) AS b FROM m WHERE sxx > 0)
+SELECT CAST(m.n AS BIGINT) AS n_rows,
+       (CAST(f.sum_y AS DOUBLE) - f.b * CAST(f.sum_x AS DOUBLE)) / CAST(f.n AS DOUBLE) AS intercept,
+       f.b * 100.0 AS slope,
+       sqrt(greatest((CAST(f.syy AS DOUBLE) - CAST(f.sxy AS DOUBLE) * f.b) / (CAST(f.n AS DOUBLE) * CAST(f.n AS DOUBLE)), 0.0)) AS rmse
+FROM m LEFT JOIN f ON true
