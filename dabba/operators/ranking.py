@@ -12,6 +12,9 @@ The operators here never do that:
 * top-k over a whole frame takes a bounded ``orderBy().limit(k)`` to find the
   k-th value and filters with it as a scalar subquery, so no global window or
   single-partition sort of the whole frame is needed.
+
+The one exception is :func:`one_row_per_key`, a plain ``row_number`` window,
+meant for keys whose groups are small by nature (the lines of one order).
 """
 
 from __future__ import annotations
