@@ -8,12 +8,14 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dabba.functions import cleaning, dates, numbers
 from dabba.operators import ranking, temporal
 from dabba.plans import loading, loyalty
 from dabba.sources import schemas
-from dabba.sources.tables import read_table
+from dabba.sources.partials import compact_partials, latest_snapshot, pending_batches, read_partials
+from dabba.sources.tables import conform, read_table
 from dabba.sources.writers import append_batch, compact_earliest, merge_earliest, read_batches, read_earliest
 
 T = dt.datetime
@@ -207,8 +209,6 @@ def test_plain_decimal_pattern(spark, value):
 
 
 def test_conform_casts_and_refuses_bad_values(spark):
-    from dabba.sources.tables import conform
-
     raw = spark.createDataFrame([("7", "2021-01-01")], "driver_id string, registered_on string")
     typed = conform(raw, schemas.DRIVERS)
     assert typed.schema == schemas.DRIVERS
@@ -227,3 +227,31 @@ def test_command_line_runner(spark, sf0001, tmp_path, capsys):
     assert spark.read.parquet(out).count() >= 10
     assert main(["total_items", sf0001, "--show", "1"]) == 0
     assert "n_items" in capsys.readouterr().out
+
+
+def test_partial_tables_fold_snapshots_and_newer_batches(spark, tmp_path):
+    schema = StructType([StructField("k", LongType()), StructField("n", LongType())])
+    table = str(tmp_path / "counts")
+
+    def write(batch_id, rows):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{table}/partials/batch_id={batch_id}")
+
+    def fold(parts):
+        return parts.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def current():
+        return sorted(map(tuple, fold(read_partials(spark, table, schema)).collect()))
+
+    assert read_partials(spark, table, schema).count() == 0
+    write(0, [(1, 2), (2, 1)])
+    write(1, [(1, 3)])
+    write(1, [(1, 3)])  # a replayed batch overwrites itself
+    assert current() == [(1, 5), (2, 1)]
+    assert pending_batches(spark, table, schema) == 2
+    assert compact_partials(spark, table, schema, fold) == 1
+    assert latest_snapshot(spark, table) == 1 and pending_batches(spark, table, schema) == 0
+    write(2, [(2, 4), (3, 1)])
+    assert current() == [(1, 5), (2, 5), (3, 1)]
+    assert compact_partials(spark, table, schema, fold) == 2
+    assert compact_partials(spark, table, schema, fold) is None
+    assert current() == [(1, 5), (2, 5), (3, 1)]
