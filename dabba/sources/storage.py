@@ -14,13 +14,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def _session_conf(spark: SparkSession, key: str) -> str | None:
-    value = spark.conf.get(key, None)
-    if value:
-        return value
-    try:
-        return spark.sparkContext.getConf().get(key, None)
-    except Exception:
-        return None
+    return spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -31,29 +25,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir``.  Only when the session leaves it unset is
-    one chosen, under the warehouse folder, and registered with the context so
-    that ``DataFrame.checkpoint()`` and streaming queries use the same place.
+    one chosen, under the warehouse folder.  The folder is registered with the
+    context, so ``DataFrame.checkpoint()`` and streaming queries use the same
+    place.
     """
-    configured = _session_conf(spark, CHECKPOINT_CONF)
-    if not configured:
-        try:
-            configured = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            configured = None
-    if not configured:
-        configured = f"{warehouse_dir(spark)}/_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, configured)
-        try:
-            spark.sparkContext.setCheckpointDir(configured)
-        except Exception:
-            pass
-    else:
-        try:
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(configured)
-        except Exception:
-            pass
-    return configured.rstrip("/")
+    context = spark.sparkContext
+    folder = _session_conf(spark, CHECKPOINT_CONF) or context.getCheckpointDir()
+    if not folder:
+        folder = f"{warehouse_dir(spark)}/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def output_root(spark: SparkSession, job: str) -> str:
