@@ -2,10 +2,11 @@
 
 Two sets that are similar enough share a shingle among the first few of each,
 in any common order.  Rare shingles come first here, so these prefixes mostly
-hold shingles that hardly any other text has, and one shared shingle names a
-candidate.  Where a prefix reaches frequent shingles, it is extended and pairs
-of them are indexed together: two similar sets whose first common shingle is
-frequent share such a pair.  Candidates are verified on their full sets.
+hold shingles that hardly any other text has.  Each prefix is extended until
+similar sets must share ``SHARED`` shingles in it, which chance hardly ever
+brings about.  Where a prefix reaches frequent shingles, pairs of them are
+indexed together: two similar sets whose first common shingle is frequent share
+such a pair.  Candidates are verified on their full sets.
 
 Texts with equal sets are joined once.  A key that many sets share is not
 expanded into pairs: its sets form a family, whose blocks of sets are compared
@@ -29,6 +30,9 @@ from dabba.sources.storage import reliable_checkpoint
 #: A shingle in more texts than this is frequent; so many frequent shingles are told apart at most.
 RARE, FREQUENT = 8, 1 << 20
 
+#: Rare shingles that the extended prefixes of two similar sets have in common.
+SHARED = 3
+
 #: Sets up to this size index pairs of frequent shingles, longer ones single shingles.
 PAIRED = 150
 
@@ -108,43 +112,60 @@ def frequent_shingles(texts: DataFrame, size: int, bits: int) -> tuple[np.ndarra
 class Prefixes:
     """Index keys of a set: rare shingles alone, frequent ones in pairs."""
 
+    #: Places of the table of levels; a rare shingle that shares a frequent one's place passes for frequent.
+    TABLE = 1 << 24
+
     def __init__(self, keys: np.ndarray, counts: np.ndarray, bits: int, percent: int):
-        self.keys, self.bits, self.percent = keys, bits, percent
-        self.level = np.append(np.log2(counts).astype(np.int64) + 1, 0)
+        self.keys, self.counts, self.bits, self.percent = keys, counts, bits, percent
+
+    def tabulate(self) -> Prefixes:
+        """Make the table that gives the order of shingles: 0 for rare ones, more for more frequent ones."""
+        self.level = np.zeros(self.TABLE, np.uint8)
+        np.maximum.at(self.level, self.keys % self.TABLE, np.log2(self.counts).astype(np.uint8) + 1)
+        return self
 
-    def of(self, shingles: np.ndarray) -> np.ndarray:
+    def needed(self, n: np.ndarray | int) -> np.ndarray | int:
+        """Shingles that a set of ``n`` has in common with any similar set, at least."""
+        return -(-self.percent * n // 100)
+
+    def of(self, shingles: np.ndarray) -> tuple[np.ndarray, bool]:
+        """The keys, and whether the extended prefix holds rare shingles only."""
         n = len(shingles)
-        alone = n + (-self.percent * n // 100) + 1
-        key = (shingles >> np.uint64(32 - self.bits)).astype(np.int64)
-        at = np.searchsorted(self.keys, key)
-        at[np.append(self.keys, -1)[at] != key] = len(self.keys)
-        level = self.level[at]
-        first = np.lexsort((shingles, level))[: alone + 1]
-        prefix, rare = shingles[first], int(np.count_nonzero(level[first] == 0))
-        found = [prefix[: min(rare, alone)]]
+        alone = n - self.needed(n) + 1
+        level = self.level[(shingles >> np.uint64(32 - self.bits)) % np.uint64(self.TABLE)]
+        prefix = np.lexsort((shingles, level))[: alone + SHARED - 1]
+        rare = int(np.count_nonzero(level[prefix] == 0))
+        prefix = shingles[prefix]
+        found = [prefix[:rare]]
         if rare < alone:
             if n > PAIRED:
                 found.append(prefix[rare:alone])
             if n * self.percent <= PAIRED * 100:
-                one, two = np.triu_indices(len(prefix) - rare, 1)
-                found.append(mix(prefix[rare:][one] * np.uint64(BASE) + prefix[rare:][two]))
-        return np.concatenate(found)
+                frequent = prefix[rare : alone + 1]
+                one, two = np.triu_indices(len(frequent), 1)
+                found.append(mix(frequent[one] * np.uint64(BASE) + frequent[two]))
+        return np.concatenate(found), rare == len(prefix)
 
 
 def candidates(texts: DataFrame, prefixes: Prefixes, size: int, buckets: int) -> DataFrame:
-    """``(a, b, family)``: pairs of set numbers to verify, or two members of a family."""
+    """``(a, b, family)``: pairs of set numbers to verify, or two members of a family.
+
+    If the extended prefix of either set is all rare, the pair must have
+    ``SHARED`` keys in common; with frequent shingles in both, one is enough.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(prefixes)
     percent = prefixes.percent
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, own, seen = WordHasher(), shared.value, set()
+        hasher, own, seen = WordHasher(), shared.value.tabulate(), set()
         for batch in batches:
             keys, sets = [], []
             for _, s in texts_as_sets(batch, hasher, size):
                 if len(s) > 1 and (number := set_number(s)) not in seen:
                     seen.add(number)
-                    keys.append(own.of(s))
-                    sets.append((number, len(s)))
+                    found, rare = own.of(s)
+                    keys.append(found)
+                    sets.append((number, len(s) if rare else -len(s)))
             if len(seen) > 1_000_000:
                 seen.clear()
             if keys:
@@ -167,15 +188,19 @@ def candidates(texts: DataFrame, prefixes: Prefixes, size: int, buckets: int) ->
         for k in range(1, DIRECT):
             b = np.flatnonzero((length <= DIRECT) & (place >= k))
             a = b - k
-            near = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
-            found.append((number[a][near], number[b][near], np.zeros(near.sum(), bool)))
+            small, large = np.minimum(abs(n[a]), abs(n[b])), np.maximum(abs(n[a]), abs(n[b]))
+            near = 100 * small >= percent * large
+            need = np.where((n[a] > 0) | (n[b] > 0), np.minimum(SHARED, -(-percent * small // 100)), 1)
+            found.append((number[a][near], number[b][near], need[near]))
         b = np.flatnonzero((length > DIRECT) & (place > 0))
-        found.append((number[b - place[b]], number[b], np.ones(len(b), bool)))
-        a, b, family = map(np.concatenate, zip(*found))
-        return pa.table({"a": a, "b": b, "family": family}).group_by(["a", "b", "family"]).aggregate([])
+        found.append((number[b - place[b]], number[b], np.zeros(len(b), int)))
+        a, b, need = map(np.concatenate, zip(*found))
+        return pa.table({"a": a, "b": b, "need": need, "met": np.ones(len(a), int)}).group_by(["a", "b", "need"]).aggregate([("met", "sum")])
 
     entries = texts.select("text").mapInArrow(cut, "bucket int, c0 binary, c1 binary, c2 binary")
-    return entries.groupBy("bucket").applyInArrow(meet, "a long, b long, family boolean").distinct()
+    met = entries.groupBy("bucket").applyInArrow(meet, "a long, b long, need long, met_sum long")
+    met = met.groupBy("a", "b", "need").agg(F.sum("met_sum").alias("met")).where("met >= need")
+    return met.select("a", "b", (F.col("need") == 0).alias("family")).distinct()
 
 
 def needed_sets(texts: DataFrame, numbers: DataFrame, size: int) -> DataFrame:
