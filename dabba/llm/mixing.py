@@ -87,10 +87,18 @@ def mix(
     and null sources, share the weight of ``"other"`` (1 if not given).  Adds a
     struct column ``mixed`` with ``lane`` (the source as weighted), ``block``
     and ``place`` in the block, ``phase``, ``slot``, and the block's ``release``
-    and ``deadline``.  All other columns stay.  Within a source, rows follow a
+    and ``deadline``, in place of any column of that name.  All other columns stay.  Within a source, rows follow a
     hash of their id, so each block is a fair sample of its source; rows with
     equal ids may swap places.  An empty table gives an empty result.
     """
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name != "mixed"]
+    return scheduled(docs, weights, source, doc_id, block_rows).select(*others, "mixed")
+
+
+def scheduled(
+    docs: DataFrame, weights: Mapping[str, int], source: str = "source", doc_id: str = "doc_id", block_rows: int = 64
+) -> DataFrame:
+    """``row`` (a struct of all columns) and ``mixed``, as described for ``mix``."""
     weights = {OTHER: 1, **weights}
     if any(w != int(w) or w <= 0 for w in weights.values()):
         raise ValueError("weights must be positive whole numbers")
@@ -122,11 +130,9 @@ def mix(
         F.expr(f"begin + ({k} * total) div weight").alias("release"),
         F.expr(f"begin + (({k} + 1) * total + weight - 1) div weight").alias("deadline"),
     )
-    return slots.select("row.*", mixed.alias("mixed"))
+    return slots.select("row", mixed.alias("mixed"))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, int], **options) -> DataFrame:
     """The same rows and columns, sorted so that reading them in order follows the mixture."""
-    columns = docs.columns
-    ordered = mix(docs, weights, **options).withColumnRenamed("mixed", "_mixed")
-    return ordered.orderBy("_mixed.slot", "_mixed.place").select(*columns)
+    return scheduled(docs, weights, **options).orderBy("mixed.slot", "mixed.place").select("row.*")

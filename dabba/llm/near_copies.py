@@ -348,4 +348,4 @@ def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     body = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
     joined = near_copies(docs.select("doc_id", "text", body.alias("body")), size, percent, keep=("body",))
     dropped = joined.where("doc_id > component_id").select(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).distinct()
-    return docs.join(dropped, (F.col("doc_id") == F.col("_id")) & (body == F.col("_body")), "left_anti")
+    return docs.join(dropped, (docs["doc_id"] == dropped["_id"]) & (body == dropped["_body"]), "left_anti")

@@ -198,6 +198,11 @@ def score(docs: DataFrame, index: ExampleIndex, keep: list[str], text: str = "te
     informative terms.  With ``below``, only documents with a smaller score
     are returned.
     """
+    return scored_rows(docs, index, keep, text, below).select("row.*", "toxicity")
+
+
+def scored_rows(docs: DataFrame, index: ExampleIndex, keep: list[str], text: str, below: float | None) -> DataFrame:
+    """``row`` (a struct of the ``keep`` columns) and ``toxicity`` of the documents of ``score``."""
     shared = docs.sparkSession.sparkContext.broadcast(index)
     rows = docs.select(F.struct(*keep).alias("row"), F.col(text).cast("string").alias("text"))
     columns = F.struct(F.lit(0.0).alias("score"), F.array().cast(EVIDENCE.format(id="string")).alias("evidence"))
@@ -218,7 +223,7 @@ def score(docs: DataFrame, index: ExampleIndex, keep: list[str], text: str = "te
             out = pa.RecordBatch.from_arrays([batch["row"], pa.array(results, TOXICITY)], ["row", "toxicity"])
             yield out if below is None else out.filter(pa.array([r["score"] < below for r in results], pa.bool_()))
 
-    return rows.mapInArrow(run, schema).select("row.*", "toxicity")
+    return rows.mapInArrow(run, schema)
 
 
 TOXICITY = pa.struct(
@@ -233,4 +238,4 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that do not look toxic, all columns unchanged."""
-    return score(docs, fit(docs, labels), docs.columns, below=threshold).drop("toxicity").select(*docs.columns)
+    return scored_rows(docs, fit(docs, labels), docs.columns, "text", threshold).select("row.*")
