@@ -26,11 +26,11 @@ EMPTY_EXCLUSION_TOKENS = ("", "0")
 EMPTY_EXTRA_TOKENS = ("", "0", "nan", "null")
 
 # A plain decimal number, optionally signed: "12", "12.5", ".5", "12.".
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # An optionally signed whole number.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A positive whole number written without a sign.
-UNSIGNED_INTEGER = r"^[0-9]+$"
+UNSIGNED_INTEGER = r"^[0-9]+\z"
 
 DISTANCE_TYPE = "decimal(12,2)"
 

@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 
 from dabba.functions.cleaning import ColumnLike, _col
 
-# Fixed zone-free origin for counting minute boundaries.
-MINUTE_ORIGIN = "0001-01-01 00:00:00"
-
 # Month-first signup text: two-digit month, two-digit day, four-digit year.
 MDY_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 
 
 def minute_index(c: ColumnLike) -> Column:
-    """Whole minutes from a fixed origin to the timestamp's minute."""
-    return F.timestamp_diff("MINUTE", F.lit(MINUTE_ORIGIN).cast("timestamp_ntz"), _col(c))
+    """Whole minutes from a fixed origin to the timestamp's minute, from its calendar fields alone."""
+    c = _col(c)
+    return F.unix_date(F.to_date(c)).cast("bigint") * 1440 + F.hour(c) * 60 + F.minute(c)
+
+
+def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Whole seconds from ``start`` to ``end``, truncated toward zero."""
+    second = lambda c: minute_index(c) * 60 + F.extract(F.lit("SECOND"), _col(c))
+    return (second(end) - second(start)).cast("bigint")
 
 
 def minutes_crossed(start: ColumnLike, end: ColumnLike) -> Column:

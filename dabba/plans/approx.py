@@ -4,7 +4,7 @@
   exact while a group holds few values and merge map-side, so one skewed key
   never gathers its values in one place;
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
-* heavy hitters use mergeable Misra–Gries counters (:mod:`dabba.operators.sketches`).
+* heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabba.operators.ranking import one_row_per_key
-from dabba.operators.sketches import heavy_hitters
 from dabba.plans.delivery import pickup_lag
 
 # log2 of the HyperLogLog register count: 2**16 registers give a relative
@@ -71,12 +70,13 @@ def approx_pickup_minutes_quantiles(
 def approx_top_products(purchases: DataFrame, share: float = HEAVY_SHARE, k: int = HEAVY_COUNTERS) -> DataFrame:
     """Products bought in at least ``share`` of all purchases, found in one bounded-memory pass.
 
-    With estimates low by at most e = N / (k + 1), reporting every product
-    whose estimate reaches ``share`` x N - e reports all products at or above
-    ``share`` and none below ``share`` - 2e.
+    Spark's frequent-items sketch keeps ``k`` counters; its counts are off by a
+    small fraction of ``1 / k`` of all purchases at most.  Purchases without a
+    product do not count.
     """
-    counters = heavy_hitters(purchases, "product_id", k)
-    threshold = F.lit(share) * F.col("n_total") - F.col("max_error")
-    return counters.where(F.col("count") >= threshold).select(
-        F.col("value").alias("product_id"), F.col("count").cast("bigint").alias("n_purchases_est")
+    known = purchases.where(F.col("product_id").isNotNull())
+    most = int(1 / share) + 1
+    found = known.agg(F.expr(f"approx_top_k(product_id, {most}, {k})").alias("top"), F.count("*").alias("n_total"))
+    return found.select("n_total", F.explode("top").alias("top")).where(F.col("top.count") >= share * F.col("n_total")).select(
+        F.col("top.item").alias("product_id"), F.col("top.count").alias("n_purchases_est")
     )

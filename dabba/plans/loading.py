@@ -26,7 +26,7 @@ from dabba.functions.cleaning import (
 from dabba.functions.dates import hour_bracket, weekday_name
 from dabba.plans.profiles import parsed_signups
 from dabba.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES, MEMBERSHIPS
-from dabba.sources.tables import read_table
+from dabba.sources.tables import read_checked
 from dabba.sources.writers import (
     append_batch,
     compact_earliest,
@@ -51,7 +51,7 @@ def load_tables(
     """
 
     def load(name: str) -> tuple[str, int]:
-        return name.lower(), replace_table(read_table(spark, data_dir, name), f"{out_dir}/{name}")
+        return name.lower(), replace_table(read_checked(spark, data_dir, name), f"{out_dir}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         counts = list(pool.map(load, names))

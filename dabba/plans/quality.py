@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabba.functions.cleaning import is_cancelled, parse_distance_km, parse_duration_minutes
+from dabba.functions.dates import seconds_between
 from dabba.plans.profiles import parsed_signups
 
 DELIVERY_COLUMNS = ["order_id", "driver_id", "pickup_ts", "distance", "duration", "cancellation"]
@@ -119,7 +120,7 @@ def pickup_before_order(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
         "driver_id",
         "pickup_ts",
         "order_ts",
-        F.timestamp_diff("SECOND", F.col("pickup_ts"), F.col("order_ts")).alias("lead_seconds"),
+        seconds_between("pickup_ts", "order_ts").alias("lead_seconds"),
     )
 
 

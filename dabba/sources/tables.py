@@ -26,6 +26,19 @@ def read_table(
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table whose file must have exactly the declared columns and types.
+
+    A missing, renamed or differently typed column stops the job; it would
+    otherwise read as NULL or be widened silently.
+    """
+    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, name)).schema}
+    wrong = [f.name for f in ALL_TABLES[name] if stored.get(f.name) != f.dataType]
+    if wrong or len(stored) != len(ALL_TABLES[name]):
+        raise ValueError(f"{name} does not have its declared schema: {', '.join(wrong) or 'it has more columns'}")
+    return read_table(spark, data_dir, name)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Give a frame exactly the declared columns, in order, with declared types.
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dabba import jobs
-from dabba.operators.sketches import heavy_hitters
 from dabba.plans.delivery import pickup_lag
 from dabba.sources.tables import Tables
 
@@ -70,17 +69,3 @@ def test_top_products_bounds(spark, data_dir):
     for product, est in reported.items():
         assert exact[product] >= 0.005 * n_total
         assert abs(est - exact[product]) <= 0.005 * n_total
-
-
-def test_heavy_hitters_error_bound_with_few_counters(spark):
-    # Made-up skewed values: value v appears 2**(10 - v) times, plus many singletons.
-    rows = [(v,) for v in range(10) for _ in range(2 ** (10 - v))] + [(1000 + i,) for i in range(3000)]
-    df = spark.createDataFrame(rows, "v bigint").repartition(5)
-    k = 20
-    got = {r["value"]: (r["count"], r["max_error"], r["n_total"]) for r in heavy_hitters(df, "v", k).collect()}
-    n = len(rows)
-    for v in range(10):
-        true = 2 ** (10 - v)
-        est = got.get(v, (0, n / (k + 1), n))[0]
-        assert true - n / (k + 1) <= est <= true
-    assert all(math.isclose(e, n / (k + 1)) and t == n for _, e, t in got.values())

@@ -17,45 +17,34 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def seeds(spark):
+    monday, tuesday, wednesday, saturday = ((2022, 3, d) for d in (7, 8, 9, 12))
     lines = [
-        (1, 101, 1, "", "", T(2021, 1, 1, 18, 5, 2)),
-        (2, 101, 1, "", "", T(2021, 1, 1, 19, 0, 52)),
-        (3, 102, 1, "", "", T(2021, 1, 2, 23, 51, 23)),
-        (3, 102, 2, "", "NaN", T(2021, 1, 2, 23, 51, 23)),
-        (4, 103, 1, "4", "", T(2021, 1, 4, 13, 23, 46)),
-        (4, 103, 1, "4", "", T(2021, 1, 4, 13, 23, 46)),
-        (4, 103, 2, "4", "", T(2021, 1, 4, 13, 23, 46)),
-        (5, 104, 1, None, "1", T(2021, 1, 8, 21, 0, 29)),
-        (6, 101, 2, None, None, T(2021, 1, 8, 21, 3, 13)),
-        (7, 105, 2, None, "1", T(2021, 1, 8, 21, 20, 29)),
-        (8, 102, 1, None, None, T(2021, 1, 9, 23, 54, 33)),
-        (9, 103, 1, "4", "1,5", T(2021, 1, 10, 11, 22, 59)),
-        (10, 104, 1, None, None, T(2021, 1, 11, 18, 34, 49)),
-        (10, 104, 1, "2,6", "1,4", T(2021, 1, 11, 18, 34, 49)),
+        (11, 501, 7, "", "", T(*monday, 9, 12, 40)),
+        (11, 501, 8, "3", "", T(*monday, 9, 12, 40)),
+        (12, 502, 7, None, "2", T(*tuesday, 12, 30, 5)),
+        (12, 502, 7, None, "2", T(*tuesday, 12, 30, 5)),
+        (12, 502, 8, "1", "2", T(*tuesday, 12, 30, 5)),
+        (13, 503, 8, "", "NaN", T(*tuesday, 12, 59, 59)),
+        (14, 501, 8, None, None, T(*wednesday, 20, 1, 10)),
+        (15, 504, 7, "0", "0", T(*saturday, 9, 45, 0)),
     ]
     deliveries = [
-        (1, 1, T(2021, 1, 1, 18, 15, 34), "20km", "32 minutes", ""),
-        (2, 1, T(2021, 1, 1, 19, 10, 54), "20km", "27 minutes", ""),
-        (3, 1, T(2021, 1, 3, 0, 12, 37), "13.4km", "20 mins", "NaN"),
-        (4, 2, T(2021, 1, 4, 13, 53, 3), "23.4", "40", "NaN"),
-        (5, 3, T(2021, 1, 8, 21, 10, 57), "10", "15", "NaN"),
-        (6, 3, None, None, None, "Cancellation"),
-        (7, 2, T(2021, 1, 8, 21, 30, 45), "25km", "25mins", None),
-        (8, 2, T(2021, 1, 10, 0, 15, 2), "23.4 km", "15 minute", None),
-        (9, 2, None, None, None, "Customer Cancellation"),
-        (10, 1, T(2021, 1, 11, 18, 50, 20), "10km", "10minutes", None),
+        (11, 21, T(*monday, 9, 30, 10), "8 km", "24 minutes", ""),
+        (12, 22, T(*tuesday, 12, 44, 50), "6.5km", "13 mins", None),
+        (13, 21, T(*tuesday, 13, 10, 0), "12", "30", "NaN"),
+        (14, 22, None, None, None, "Cancellation"),
+        (15, 22, T(*saturday, 10, 1, 20), "9km", "18minute", None),
     ]
-    menu = [(1, "Non Veg Roll"), (2, "Veg Roll")]
+    menu = [(7, "Lentil soup"), (8, "Flat bread")]
     sales = [
-        (1, D(2016, 3, 11), 1), (1, D(2016, 5, 20), 3), (1, D(2016, 11, 9), 1), (1, D(2017, 3, 11), 2),
-        (1, D(2017, 4, 19), 2), (1, D(2018, 3, 19), 3), (1, D(2019, 10, 23), 2),
-        (2, D(2017, 9, 24), 1), (2, D(2017, 11, 8), 2), (2, D(2018, 9, 10), 3), (2, D(2020, 7, 20), 3),
-        (3, D(2016, 11, 10), 1), (3, D(2016, 12, 15), 2), (3, D(2016, 12, 20), 2), (3, D(2017, 12, 7), 2),
-        (3, D(2019, 12, 18), 1),
-    ]
-    products = [(1, "p1", 980), (2, "p2", 870), (3, "p3", 330)]
-    memberships = [(1, D(2017, 9, 22)), (3, D(2017, 4, 21))]
-    rules = [(1, 5), (2, 2), (3, 1)]
+        (61, D(2019, 2, 1), 31), (61, D(2019, 2, 1), 31), (61, D(2019, 6, 10), 32), (61, D(2020, 1, 5), 33),
+        (61, D(2020, 3, 1), 31),
+        (62, D(2018, 12, 24), 33), (62, D(2019, 8, 8), 33), (62, D(2021, 5, 5), 32),
+        (63, D(2020, 7, 7), 32), (63, D(2020, 7, 9), 31),
+    ]
+    products = [(31, "tea", 12), (32, "cake", 30), (33, "jam", 50)]
+    memberships = [(61, D(2019, 7, 1)), (62, D(2019, 1, 15))]
+    rules = [(31, 4), (32, 5), (33, 10)]
     mk = spark.createDataFrame
     return {
         "lines": mk(lines, schemas.ORDER_LINES),
@@ -75,95 +64,100 @@ def rows(df, *cols):
 
 def test_delivery_counts(seeds):
     ln, dl = seeds["lines"], seeds["deliveries"]
-    assert rows(delivery.items_per_order(ln)) == [
-        (1, 1), (2, 1), (3, 2), (4, 3), (5, 1), (6, 1), (7, 1), (8, 1), (9, 1), (10, 2)
-    ]
-    assert rows(delivery.total_items(ln)) == [(14,)]
-    assert rows(delivery.unique_customers(ln)) == [(5,)]
-    assert rows(delivery.successful_orders_per_driver(dl)) == [(1, 4), (2, 3), (3, 1)]
-    assert rows(delivery.successful_orders_per_driver_as_written(dl)) == [(1, 1), (2, 1), (3, 1)]
-    assert rows(delivery.delivered_items_by_type(ln, dl)) == [(1, 9), (2, 3)]
+    assert rows(delivery.items_per_order(ln)) == [(11, 2), (12, 3), (13, 1), (14, 1), (15, 1)]
+    assert rows(delivery.total_items(ln)) == [(8,)]
+    assert rows(delivery.unique_customers(ln)) == [(4,)]
+    assert rows(delivery.successful_orders_per_driver(dl)) == [(21, 2), (22, 2)]
+    # A NULL cancellation fails NOT IN, so driver 22 has no row here.
+    assert rows(delivery.successful_orders_per_driver_as_written(dl)) == [(21, 1)]
+    assert rows(delivery.delivered_items_by_type(ln, dl)) == [(7, 4), (8, 3)]
     assert rows(delivery.customer_item_mix(ln, seeds["menu"]), "customer_id", "item_id", "n_items") == [
-        (101, 1, 2), (101, 2, 1), (102, 1, 2), (102, 2, 1), (103, 1, 3), (103, 2, 1), (104, 1, 3), (105, 2, 1)
+        (501, 7, 1), (501, 8, 2), (502, 7, 2), (502, 8, 1), (503, 8, 1), (504, 7, 1)
     ]
-    assert rows(delivery.largest_delivered_orders(ln, dl)) == [(4, 3, 1)]
+    assert rows(delivery.largest_delivered_orders(ln, dl)) == [(12, 3, 1)]
 
 
 def test_delivery_customisations(seeds):
     ln, dl = seeds["lines"], seeds["deliveries"]
     assert rows(delivery.changes_per_customer(ln, dl)) == [
-        (101, "no change", 2), (102, "no change", 3), (103, "change", 3),
-        (104, "change", 2), (104, "no change", 1), (105, "change", 1),
+        (501, "change", 1), (501, "no change", 1), (502, "change", 3), (503, "no change", 1), (504, "no change", 1)
     ]
-    assert rows(delivery.exclusions_and_extras(ln, dl)) == [(False, 11), (True, 1)]
+    assert rows(delivery.exclusions_and_extras(ln, dl)) == [(False, 6), (True, 1)]
 
 
 def test_delivery_calendar(seeds):
     ln = seeds["lines"]
-    assert rows(delivery.items_by_hour(ln)) == [
-        ("11-12", 1), ("13-14", 3), ("18-19", 3), ("19-20", 1), ("21-22", 3), ("23-24", 3)
-    ]
+    assert rows(delivery.items_by_hour(ln)) == [("12-13", 4), ("20-21", 1), ("9-10", 3)]
     assert rows(delivery.orders_by_weekday(ln)) == [
-        ("Friday", 5, 5), ("Monday", 2, 5), ("Saturday", 2, 3), ("Sunday", 1, 1)
+        ("Monday", 1, 2), ("Saturday", 1, 1), ("Tuesday", 2, 4), ("Wednesday", 1, 1)
     ]
 
 
 def test_delivery_timing_and_distance(seeds):
     ln, dl = seeds["lines"], seeds["deliveries"]
-    assert rows(delivery.avg_pickup_minutes(ln, dl)) == [(1, 14), (2, 20), (3, 10)]
-    assert rows(delivery.prep_time_by_order(ln, dl)) == [
-        (1, 1, 10), (2, 1, 10), (3, 2, 21), (4, 3, 30), (5, 1, 10), (7, 1, 10), (8, 1, 21), (10, 2, 16)
-    ]
+    # Driver 21 waits 18 and 11 minutes; the mean, 14.5, is truncated.
+    assert rows(delivery.avg_pickup_minutes(ln, dl)) == [(21, 14), (22, 15)]
+    assert rows(delivery.prep_time_by_order(ln, dl)) == [(11, 2, 18), (12, 3, 14), (13, 1, 11), (15, 1, 16)]
     got = {c: round(v, 6) for c, v in rows(delivery.avg_distance_per_customer(ln, dl))}
-    assert got == {101: 20.0, 102: 18.4, 103: 23.4, 104: 10.0, 105: 25.0}
-    assert rows(delivery.delivery_time_spread(dl)) == [(30,)]
+    assert got == {501: 8.0, 502: 6.5, 503: 12.0, 504: 9.0}
+    assert rows(delivery.delivery_time_spread(dl)) == [(17,)]
     assert sorted((tuple(r) for r in delivery.duration_unit_position(dl).collect()), key=str) == sorted(
-        [("32 minutes", 4), ("27 minutes", 4), ("20 mins", 4), ("40", 0), ("15", 0), (None, None),
-         ("25mins", 3), ("15 minute", 4), (None, None), ("10minutes", 3)], key=str
+        [("24 minutes", 4), ("13 mins", 4), ("30", 0), (None, None), ("18minute", 3)], key=str
     )
     speeds = [(o, d, round(s, 6), n) for o, d, s, n in rows(delivery.delivery_speed(dl, ln))]
-    assert speeds == [
-        (1, 1, 0.625, 1), (2, 1, 0.740741, 1), (3, 1, 0.67, 2), (4, 2, 0.585, 3),
-        (5, 3, 0.666667, 1), (7, 2, 1.0, 1), (8, 2, 1.56, 1), (10, 1, 1.0, 2),
-    ]
-    assert rows(delivery.driver_success_rate(dl)) == [(1, 1.0), (2, 0.75), (3, 0.5)]
+    assert speeds == [(11, 21, 0.333333, 2), (12, 22, 0.5, 3), (13, 21, 0.4, 1), (15, 22, 0.5, 1)]
+    assert [(d, round(r, 6)) for d, r in rows(delivery.driver_success_rate(dl))] == [(21, 1.0), (22, 0.666667)]
+
+
+@pytest.mark.parametrize("zone", ["Europe/Berlin", "America/New_York"])
+def test_minutes_do_not_depend_on_the_session_zone(spark, zone):
+    # Clocks skip 2:00 to 3:00 on these days; the stored times know nothing of it.
+    day = D(2021, 3, 28) if zone == "Europe/Berlin" else D(2021, 3, 14)
+    at = lambda h, m: T(day.year, day.month, day.day, h, m)
+    ln = spark.createDataFrame([(1, 5, 1, None, None, at(1, 58))], schemas.ORDER_LINES)
+    dl = spark.createDataFrame([(1, 9, at(3, 1), "1", "1", None)], schemas.DELIVERIES)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert rows(delivery.prep_time_by_order(ln, dl)) == [(1, 1, 63)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_loyalty(seeds):
     s, p, m, r = seeds["sales"], seeds["products"], seeds["memberships"], seeds["rules"]
-    assert rows(loyalty.spend_per_user(s, p)) == [(1, 5230), (2, 2510), (3, 4570)]
-    assert rows(loyalty.visit_days(s)) == [(1, 7), (2, 4), (3, 5)]
+    assert rows(loyalty.spend_per_user(s, p)) == [(61, 116), (62, 130), (63, 42)]
+    assert rows(loyalty.visit_days(s)) == [(61, 4), (62, 3), (63, 2)]
     assert rows(loyalty.first_purchases(s)) == [
-        (1, D(2016, 3, 11), 1, 1), (2, D(2017, 9, 24), 1, 1), (3, D(2016, 11, 10), 1, 1)
+        (61, D(2019, 2, 1), 31, 1), (61, D(2019, 2, 1), 31, 1), (62, D(2018, 12, 24), 33, 1), (63, D(2020, 7, 7), 32, 1)
     ]
-    assert rows(loyalty.best_seller_by_user(s)) == [(1, 3), (2, 1), (3, 3)]
-    assert rows(loyalty.favourite_products(s)) == [(1, 2, 3, 1), (2, 3, 2, 1), (3, 2, 3, 1)]
+    assert rows(loyalty.best_seller_by_user(s)) == [(61, 3), (63, 1)]
+    assert rows(loyalty.favourite_products(s)) == [(61, 31, 3, 1), (62, 33, 2, 1), (63, 31, 1, 1), (63, 32, 1, 1)]
     assert rows(loyalty.first_purchase_as_member(s, m)) == [
-        (1, D(2018, 3, 19), 3, D(2017, 9, 22), 1), (3, D(2017, 12, 7), 2, D(2017, 4, 21), 1)
+        (61, D(2020, 1, 5), 33, D(2019, 7, 1), 1), (62, D(2019, 8, 8), 33, D(2019, 1, 15), 1)
     ]
     assert rows(loyalty.last_purchase_before_membership(s, m)) == [
-        (1, D(2017, 4, 19), 2, D(2017, 9, 22), 1), (3, D(2016, 12, 20), 2, D(2017, 4, 21), 1)
+        (61, D(2019, 6, 10), 32, D(2019, 7, 1), 1), (62, D(2018, 12, 24), 33, D(2019, 1, 15), 1)
     ]
-    assert rows(loyalty.spend_before_membership(s, m, p)) == [(1, 5, 4030), (3, 3, 2720)]
-    assert rows(loyalty.cashback_per_user(s, p, r)) == [(1, 2357, 5892.5), (2, 1291, 3227.5), (3, 1697, 4242.5)]
-    assert rows(loyalty.top_points_products(s, p, r)) == [(2, 3045, 1)]
+    assert rows(loyalty.spend_before_membership(s, m, p)) == [(61, 3, 54), (62, 1, 50)]
+    # User 61 earns 36 / 4 + 30 / 5 + 50 / 10 points, worth 2.5 each.
+    assert rows(loyalty.cashback_per_user(s, p, r)) == [(61, 20, 50.0), (62, 16, 40.0), (63, 9, 22.5)]
+    assert rows(loyalty.top_points_products(s, p, r)) == [(32, 18, 1)]
     assert rows(loyalty.first_year_points(s, m, p)) == [
-        (1, D(2018, 3, 19), 3, D(2017, 9, 22), 165.0), (3, D(2017, 12, 7), 2, D(2017, 4, 21), 435.0)
+        (61, D(2020, 1, 5), 33, D(2019, 7, 1), 25.0), (61, D(2020, 3, 1), 31, D(2019, 7, 1), 6.0),
+        (62, D(2019, 8, 8), 33, D(2019, 1, 15), 25.0),
     ]
 
 
 def test_loyalty_ranks(seeds):
     s, m = seeds["sales"], seeds["memberships"]
     ranked = rows(loyalty.rank_transactions(s), "user_id", "sale_date", "rnk")
-    for user in (1, 2, 3):
-        mine = [rk for u, _, rk in ranked if u == user]
-        assert mine == list(range(1, len(mine) + 1))
+    assert [r for u, _, r in ranked if u == 61] == [1, 1, 2, 3, 4]
     labelled = rows(loyalty.rank_member_transactions(s, m), "user_id", "sale_date", "rank_label")
-    shown = [(u, d, lab) for u, d, lab in labelled if lab != "NA"]
-    assert sorted(shown) == [
-        (1, D(2018, 3, 19), "2"), (1, D(2019, 10, 23), "1"), (3, D(2017, 12, 7), "2"), (3, D(2019, 12, 18), "1")
+    assert [x for x in labelled if x[2] != "NA"] == [
+        (61, D(2020, 1, 5), "2"), (61, D(2020, 3, 1), "1"), (62, D(2019, 8, 8), "2"), (62, D(2021, 5, 5), "1")
     ]
-    assert len(labelled) == 16
+    assert len(labelled) == 10
 
 
 def test_edge_cases(spark):

@@ -17,6 +17,7 @@ from dabba import jobs
 from dabba.plans.reference import reference_sql
 from dabba.sources.writers import job_output
 from dabba.streaming import analyses
+from dabba.streaming import jobs as streaming_jobs
 from dabba.streaming.runtime import latest_snapshot, stream_checkpoint, stream_table
 from tests.compare import assert_same, duckdb_connection
 
@@ -46,7 +47,7 @@ NAMES = [f.__name__ for f in jobs.STREAMING_JOBS]
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name):
+def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name, monkeypatch):
     landing = tmp_path / "landing"
     landing.mkdir()
     for static in STATIC:
@@ -61,9 +62,10 @@ def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name):
     # Fold what has arrived so far into a snapshot; later rounds add partials after it.
     analysis = name.removeprefix("stream_")
     if analysis in analyses.FOLDS:
-        analyses.compact(spark, analysis, out, min_batches=1)
+        partials, _ = streaming_jobs.job_paths(spark, name, str(landing), out)
+        analyses.compact(spark, analysis, partials, min_batches=1)
         assert all(
-            latest_snapshot(spark, f"{out}/{sub}".rstrip("/")) is not None for sub, _, _ in analyses.FOLDS[analysis]
+            latest_snapshot(spark, f"{partials}/{sub}".rstrip("/")) is not None for sub, _, _ in analyses.FOLDS[analysis]
         )
 
     land(landing_src, landing, range(3, N_CHUNKS))
@@ -85,6 +87,11 @@ def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name):
             crc.unlink()
     assert_same(job(spark, str(landing), out), con, reference_sql(name))
 
+    if name != "stream_order_ingest":
+        # With the output kept and a new checkpoint folder, everything is read again and counts once.
+        monkeypatch.setattr(streaming_jobs, "stream_checkpoint", lambda *_: str(tmp_path / "new-checkpoint"))
+        assert_same(job(spark, str(landing), out), con, reference_sql(name))
+
 
 def test_continuous_query_picks_up_new_files(spark, tmp_path, landing_src):
     landing = tmp_path / "landing"
