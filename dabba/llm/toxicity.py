@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled examples used at most, terms compared, and examples in a block of the index.
-EXAMPLES, TERMS, BLOCK = 12_000, 400, 64
+#: Labelled examples used at most, and examples in a block of the index.
+EXAMPLES, BLOCK = 12_000, 64
 
-#: Least share of the toxic examples that hold a term.
-SUPPORT = 0.03
+#: Toxic examples that hold a term, at least; a number, not a share, so that rare languages keep their insults.
+HOLDERS = 4
 
 #: Lengths of the word beginnings that count as terms.
 BEGINNINGS = (4, 5, 6, 7, 8)
@@ -56,12 +56,12 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES)
     return rows.groupBy("text").agg(F.min(F.struct("doc_id", "toxic")).alias("first")).select("first.*", "text")
 
 
-def informative_terms(examples: DataFrame, terms: int = TERMS) -> list[tuple[str, int]]:
-    """The terms that speak most for a toxic label, with the number of examples that hold them.
+def informative_terms(examples: DataFrame) -> list[tuple[str, int]]:
+    """All terms that clearly speak for a toxic label, with the number of examples that hold them.
 
-    A term must occur in three of a hundred toxic examples and be ten times as
-    frequent among them as among clean ones; other terms only tell languages
-    and topics apart.
+    A term must be ten times as frequent among toxic examples as among clean
+    ones, in more examples than chance explains; other terms only tell
+    languages and topics apart.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +81,8 @@ def informative_terms(examples: DataFrame, terms: int = TERMS) -> list[tuple[str
     # Log-likelihood ratio of the term's spread over the two classes.
     both = F.col("clean") + F.col("toxic")
     part = lambda seen, size: seen * F.log((seen + F.lit(1e-9)) * (clean + toxic) / (both * size))
-    common = F.greatest(F.lit(4.0), toxic * SUPPORT)
-    ranked = held.where((F.col("toxic") >= common) & (F.col("toxic") * clean > 10 * F.col("clean") * toxic)).withColumn("gain", part(F.col("clean"), clean) + part(F.col("toxic"), toxic))
-    top = ranked.where("gain > 12").orderBy(F.desc("gain"), "term").limit(terms)
+    ranked = held.where((F.col("toxic") >= HOLDERS) & (F.col("toxic") * clean > 10 * F.col("clean") * toxic)).withColumn("gain", part(F.col("clean"), clean) + part(F.col("toxic"), toxic))
+    top = ranked.where("gain > 12").orderBy(F.desc("gain"), "term")
     return [(r["term"], r["clean"] + r["toxic"]) for r in top.collect()]
 
 
@@ -171,13 +170,13 @@ class ExampleIndex:
         return float((votes[1] + base) / (votes.sum() + 1)), evidence
 
 
-def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) -> ExampleIndex:
-    """Index the labelled examples; what reaches the driver is bounded by ``examples`` and ``terms``.
+def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
+    """Index the labelled examples; what reaches the driver is bounded by ``examples``.
 
     Without any label the index is empty and every score is that of a coin.
     """
     rows = labelled_examples(docs, labels, examples)
-    chosen = informative_terms(rows, terms)
+    chosen = informative_terms(rows)
     index = ExampleIndex(chosen, examples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

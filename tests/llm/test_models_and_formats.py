@@ -78,6 +78,27 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.drop_toxic(table.limit(0), labels.limit(0)).count() == 0
 
 
+def test_toxicity_in_a_rare_language(spark):
+    # Invented words stand for three languages and their insults.
+    draw = random.Random(6)
+    insults = {"north": "grobbel", "south": "snarfling", "isle": "quizzock"}
+    rows = []
+    for k in range(3000):
+        lang = "isle" if k % 160 < 4 else "north" if k % 3 else "south"
+        text = [f"{lang}{draw.randrange(200)}" for _ in range(20)]
+        if toxic := k % 4 == 0:
+            text[draw.randrange(20)] = insults[lang]
+        rows.append((k, " ".join(text), lang, int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    held_out = F.col("doc_id") % 7 < 3
+    index = toxicity.fit(table, table.where(~held_out).select("doc_id", "toxic"))
+    scored = toxicity.score(table.where(held_out), index, ["lang", "toxic"]).collect()
+    for lang in insults:
+        found = [r.toxicity.score >= 0.5 for r in scored if r.lang == lang and r.toxic]
+        assert len(found) > 4 and all(found), lang
+    assert not any(r.toxicity.score >= 0.5 for r in scored if not r.toxic)
+
+
 def test_language_model(spark):
     draw = random.Random(7)
     follow = {"red": "apple", "blue": "sky", "green": "grass"}
