@@ -2,8 +2,10 @@
 
 Toxic documents go first, then exact copies and all but one of each group of
 near copies.  What is left is put in the order in which the sources reach their
-target weights, and encoded.  Every stage's result is written as Parquet and
-read again by the next, so a stopped run loses one stage at most.
+target weights, and encoded.  The result names each document's slot and place in
+that order, as a table read from several files has no order of its own.  Every
+stage's result is written as Parquet and read again by the next, so a stopped
+run loses one stage at most.
 """
 
 from __future__ import annotations
@@ -38,8 +40,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to."""
-    return piece_encoding.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Token ids of each document, and the text that they decode to; sorted by ``slot`` and ``place``, they follow the mixture."""
+    placed = mixing.mix(docs, jobs.MIXTURE).select("doc_id", "text", "mixed.slot", "mixed.place")
+    return piece_encoding.encode(placed, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), keep=["slot", "place"])
 
 
 STAGES = [

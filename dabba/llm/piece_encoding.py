@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from operator import add
 
@@ -156,8 +156,8 @@ class PieceEncoder(dict):
         return [np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4") for words in split]
 
 
-def encode(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded`` of every whole text.
+def encode(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` of every whole text, after the ``keep`` columns.
 
     ``model`` is the path of a merge-type model file; its bytes travel to the
     executors.  ``ids`` has no begin or end marks.  ``decoded`` is the library's
@@ -176,10 +176,12 @@ def encode(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "tex
                 offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 decoded = [encoder.library.decode(i.tolist()) if len(i) else "" for i in ids]
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], lists, pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+                kept = [batch[name] for name in keep]
+                yield pa.RecordBatch.from_arrays([*kept, batch["doc_id"], lists, pa.array(decoded, pa.string())], [*keep, "doc_id", "ids", "decoded"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
+    rows = docs.select(*keep, F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    kinds = "".join(f"`{name}` {rows.schema[name].dataType.simpleString()}, " for name in [*keep, "doc_id"])
+    return rows.mapInArrow(run, f"{kinds}ids array<int>, decoded string")
 
 
 def encoding_digests(encoded: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dabba.llm import exact_copies, jobs, mixing, near_copies, secret_owners, shard_tree
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, mixed string, _id long, row long"
@@ -94,6 +95,17 @@ def test_mixture_stays_within_one_block(spark):
     assert mixing.mix(documents(spark, []), weights).count() == 0
 
 
+def test_encoded_corpus_keeps_its_mixture(spark, tmp_path):
+    docs = documents(spark, [(k, f"text {k}") for k in range(2048)], ["src0"] * 5 + ["src1"] * 3)
+    corpus_pipeline.mixed(spark, docs, "").repartition(7).write.parquet(str(tmp_path / "mixed"))
+    corpus_pipeline.encoded(spark, spark.read.parquet(str(tmp_path / "mixed")), "").write.parquet(str(tmp_path / "encoded"))
+    rows = spark.read.parquet(str(tmp_path / "encoded")).orderBy("slot", "place").collect()
+    assert sorted(r.doc_id for r in rows) == list(range(2048))
+    assert all(r.decoded == f"text {r.doc_id}" for r in rows)
+    for n in range(64, 2049, 64):
+        assert abs(sum(r.doc_id % 8 < 5 for r in rows[:n]) - n * 5 / 8) < 64
+
+
 def test_shards_follow_the_id_alone(spark):
     tree = shard_tree.even_tree(16)
     docs = documents(spark, [*((k, "é" * (k % 3)) for k in range(4000)), (None, None), (None, "x"), (1, "y")])
