@@ -14,6 +14,8 @@ from dabba.functions.cleaning import ColumnLike, _col
 
 # Month-first signup text: two-digit month, two-digit day, four-digit year.
 MDY_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+# The same with a time of day after one or more spaces.
+MDY_TIME_TEXT = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) +([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 
 def minute_index(c: ColumnLike) -> Column:
@@ -67,8 +69,10 @@ def add_years(c: ColumnLike, years: int) -> Column:
 def parse_mdy_timestamp(c: ColumnLike) -> Column:
     """Month-first 'MM-dd-yyyy HH:mm:ss' text as a zone-free TIMESTAMP_NTZ.
 
-    Runs of spaces (such as a doubled space before the time) collapse to one
-    and outer spaces are ignored; text that does not name a real time is NULL.
+    Any number of spaces may stand before the time and around the text; text
+    that does not name a real time is NULL.  The text is turned round and cast,
+    which involves no zone, so hours that daylight saving skips stay as written.
     """
-    text = F.trim(F.regexp_replace(_col(c), " +", " "))
-    return F.try_to_timestamp(text, F.lit("MM-dd-yyyy HH:mm:ss")).cast("timestamp_ntz")
+    text = F.trim(_col(c))
+    iso = F.regexp_replace(text, MDY_TIME_TEXT, "$3-$1-$2 $4")
+    return F.when(text.rlike(MDY_TIME_TEXT), iso.try_cast("timestamp_ntz"))

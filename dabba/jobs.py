@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.plans import approx, delivery, loading, loyalty, models, profiles, quality, trends
+from dabba.plans import approx, baskets, delivery, kitchen, loading, loyalty, models, orders, profiles, quality, trends
 from dabba.sources.schemas import ALL_TABLES
 from dabba.sources.tables import Tables
 from dabba.sources.writers import job_output
@@ -154,6 +154,24 @@ def cancellation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.cancellation_reasons(Tables(spark, data_dir).deliveries)
 
 
+def peak_concurrent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.peak_concurrent_deliveries(Tables(spark, data_dir).deliveries)
+
+
+def items_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.items_ordered_together(Tables(spark, data_dir).order_lines)
+
+
+def daily_ingredient_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return kitchen.daily_ingredient_use(t.order_lines, t.deliveries, t.recipes, t.ingredients)
+
+
+def kitchen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return kitchen.kitchen_tickets(t.order_lines, t.menu, t.ingredients)
+
+
 def prep_time_item_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return delivery.prep_time_item_correlation(t.order_lines, t.deliveries)
@@ -169,6 +187,11 @@ def points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.points_ledger(t.purchases, t.products, t.point_rules)
 
 
+def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return loyalty.user_rfm_scores(t.purchases, t.products)
+
+
 def spend_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loyalty.spend_per_user(t.purchases, t.products)
@@ -407,6 +430,11 @@ def clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return loading.clean_order_lines(spark, Tables(spark, data_dir).order_lines, out)
 
 
+def order_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orders.order_facts(spark, t.order_lines, t.deliveries, job_output(spark, "order_facts", data_dir, out_dir))
+
+
 DELIVERY_ANSWERS = [
     "items_per_order",
     "total_items",

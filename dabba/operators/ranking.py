@@ -24,6 +24,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dabba.sources.storage import reliable_checkpoint
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
@@ -183,3 +185,32 @@ def top_per_group(
     """Rows ranked within the best ``k`` of their group by ``value``, ties kept; adds ``rnk``."""
     ranked = rank_within(df, keys, value, method=method, ascending=ascending)
     return ranked.where(F.col("rnk") <= k)
+
+
+def rows_below(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """How many rows of each group have a smaller ``value``: a cumulative distribution.
+
+    Returns one row per (keys, value) with ``n``, its rows, and ``below``.
+    Distinct values are spread by range and counted inside each range; the
+    totals of the ranges, one small row each, are then added up.  So a group
+    with any number of distinct values never lies in one window.  The ranges
+    are cut from a sample, so they are written to the checkpoint folder before
+    they are used: a recomputed task could otherwise cut them differently.
+    """
+    keys = list(keys)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    ranges = reliable_checkpoint(
+        counts.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id())
+    )
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy(*keys, "_range").agg(F.sum("n").alias("_total"))
+    offsets = totals.select(
+        *keys,
+        "_range",
+        F.coalesce(F.sum("_total").over(before.partitionBy(*keys).orderBy("_range")), F.lit(0)).alias("_offset"),
+    )
+    inside = F.coalesce(F.sum("n").over(before.partitionBy(*keys, "_range").orderBy(value)), F.lit(0))
+    r, o = ranges.withColumn("_inside", inside).alias("_r"), offsets.alias("_o")
+    return r.join(o, _null_safe_on(r, o, [*keys, "_range"])).select(
+        *[F.col(f"_r.{c}") for c in [*keys, value, "n"]], (F.col("_inside") + F.col("_offset")).alias("below")
+    )

@@ -27,6 +27,7 @@ from dabba.functions.cleaning import (
 )
 from dabba.functions.dates import hour_bracket, minutes_crossed, weekday_name
 from dabba.functions.numbers import int_div, ratio
+from dabba.operators.intervals import peak_overlap
 from dabba.operators.ranking import one_row_per_key, top_with_ties
 
 # ---------------------------------------------------------------------------
@@ -411,3 +412,21 @@ def cancellation_reasons(deliveries: DataFrame) -> DataFrame:
     return tagged.where(F.col("family").isNotNull()).groupBy("family").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("order_id").alias("n_orders")
     )
+
+
+def peak_concurrent_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Per driver, the most deliveries under way at one moment, and the first such moment.
+
+    A high peak tells of an overloaded driver or of an account that several
+    people share.  A delivery lasts from its pickup for its parsed duration;
+    rows without driver, pickup or a duration of at least a minute are left
+    out, and re-sent rows count once.
+    """
+    minutes = parse_duration_minutes("duration")
+    known = F.col("driver_id").isNotNull() & F.col("pickup_ts").isNotNull() & (minutes >= 1)
+    # A duration beyond 32 bits (4,000 years) outlasts every other delivery either way.
+    length = F.make_dt_interval(mins=F.least(minutes, F.lit(2**31 - 1)).cast("int"))
+    trips = deliveries.where(known).distinct().select(
+        "driver_id", F.col("pickup_ts").alias("started"), (F.col("pickup_ts") + length).alias("ended")
+    )
+    return peak_overlap(trips, "driver_id").withColumnRenamed("n_intervals", "n_deliveries")

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabba.functions.numbers import int_div
-from dabba.operators.ranking import first_per_group, most_frequent, rank_where, rank_within, top_with_ties
+from dabba.operators.ranking import first_per_group, most_frequent, rank_where, rank_within, rows_below, top_with_ties
 from dabba.operators.temporal import join_relative, join_within, nearest_events
+from dabba.sources.storage import reliable_checkpoint
 
 # Cash value of one loyalty point.
 POINT_VALUE = 2.5
@@ -198,3 +199,42 @@ def rank_member_transactions(purchases: DataFrame, memberships: DataFrame) -> Da
         "member_since",
         rnk.alias("rnk"),
     ).withColumn("rank_label", F.when(F.col("rnk") == "0", F.lit("NA")).otherwise(F.col("rnk")))
+
+
+def buyer_totals(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per buyer: days since the last purchase, distinct purchase days, and spend at list prices.
+
+    Days count back from the latest purchase of all.  Unlisted and unpriced
+    products add nothing to the spend, but their purchases count as visits.
+    """
+    dated = purchases.where(F.col("user_id").isNotNull() & F.col("sale_date").isNotNull())
+    latest = dated.agg(F.max("sale_date")).scalar()
+    bought = dated.join(products.select("product_id", "price"), "product_id", "left")
+    daily = bought.groupBy("user_id", "sale_date").agg(F.sum("price").alias("spend"))
+    return daily.groupBy("user_id").agg(
+        F.date_diff(latest, F.max("sale_date")).alias("recency_days"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"),
+    )
+
+
+def user_rfm_scores(purchases: DataFrame, products: DataFrame, levels: int = 5) -> DataFrame:
+    """Score every buyer from 1 to ``levels`` on recency, frequency and spend.
+
+    A score is 1 plus the whole part of ``levels`` times the share of buyers
+    who are strictly worse, so equal buyers get equal scores.  It only rises
+    with the value, so the least value of each score, ``levels`` rows a
+    measure, is all that the buyers have to be compared with.
+    """
+    users = reliable_checkpoint(buyer_totals(purchases, products))
+    measures = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("n_days"), "spend_score": F.col("spend")}
+    pairs = [F.struct(F.lit(name).alias("measure"), value.cast("bigint").alias("value")) for name, value in measures.items()]
+    worse = rows_below(users.select(F.inline(F.array(*pairs))), ["measure"], "value")
+    score = 1 + int_div(F.col("below") * levels, F.lit(users.count()))
+    least = worse.groupBy("measure", score.alias("score")).agg(F.min("value").alias("value")).collect()
+
+    def scored(name: str) -> F.Column:
+        reached = [F.when(measures[name] >= row["value"], row["score"]) for row in least if row["measure"] == name]
+        return F.array_max(F.array(F.lit(1), *reached)).cast("int").alias(name)
+
+    return users.select("*", *[scored(name) for name in measures])
