@@ -32,7 +32,8 @@ PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A positive whole number written without a sign.
 UNSIGNED_INTEGER = r"^[0-9]+\z"
 
-DISTANCE_TYPE = "decimal(12,2)"
+# Kilometres to the millimetre, so that sums of distances stay exact.
+DISTANCE_TYPE = "decimal(24,6)"
 
 
 def _col(c: ColumnLike) -> Column:
@@ -78,7 +79,7 @@ def distance_text(c: ColumnLike = "distance") -> Column:
 
 
 def parse_distance_km(c: ColumnLike = "distance") -> Column:
-    """Kilometres as an exact decimal; NULL for anything that is not a plain number."""
+    """Kilometres as an exact decimal, to the millimetre; NULL for anything that is not a plain number."""
     text = distance_text(c)
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(DISTANCE_TYPE))
 

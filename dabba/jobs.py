@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.plans import approx, baskets, delivery, kitchen, loading, loyalty, models, orders, profiles, quality, trends
+from dabba.plans import approx, baskets, delivery, forecast, kitchen, loading, loyalty, models, orders, profiles, quality, trends
 from dabba.sources.schemas import ALL_TABLES
 from dabba.sources.tables import Tables
 from dabba.sources.writers import job_output
@@ -435,6 +435,11 @@ def order_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return orders.order_facts(spark, t.order_lines, t.deliveries, job_output(spark, "order_facts", data_dir, out_dir))
 
 
+def item_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = job_output(spark, "item_demand_forecast", data_dir, out_dir)
+    return forecast.item_demand_forecast(spark, Tables(spark, data_dir).order_lines, out)
+
+
 DELIVERY_ANSWERS = [
     "items_per_order",
     "total_items",

@@ -10,12 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dabba.functions.cleaning import (
-    DISTANCE_TYPE,
     clean_exclusions,
     clean_extras,
     is_cancelled,
@@ -25,7 +24,8 @@ from dabba.functions.cleaning import (
 )
 from dabba.functions.dates import hour_bracket, weekday_name
 from dabba.plans.profiles import parsed_signups
-from dabba.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES, MEMBERSHIPS
+from dabba.sources.delimited import RAW, read_delimited
+from dabba.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES, MEMBERSHIPS, ORDER_LINES
 from dabba.sources.tables import read_checked
 from dabba.sources.writers import (
     append_batch,
@@ -37,6 +37,10 @@ from dabba.sources.writers import (
 )
 
 SUMMARY = StructType([StructField("table_name", StringType()), StructField("n_rows", LongType())])
+# Month-first timestamps as the ordering system writes them.
+MONTH_FIRST_TIME = "MM-dd-yyyy[  ][ ]HH:mm:ss"
+# Distances in the cleaned table have two decimals.
+CLEAN_DISTANCE = "decimal(12,2)"
 ANSWER_SUMMARY = StructType([StructField("analysis", StringType()), StructField("n_rows", LongType())])
 
 
@@ -66,13 +70,33 @@ def load_loyalty_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     return load_tables(spark, data_dir, out_dir, LOYALTY_TABLES)
 
 
+def import_order_text(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load order lines from delimited text with month-first timestamps; return the typed table.
+
+    One or two spaces may stand before the time.  Records that cannot be read go
+    to ``<out_dir>/order_lines_quarantine``: their raw text as ``record``, and what
+    could be read of them.  They are counted while the table is written; only if
+    there are any, the files are read again.
+    """
+    records = read_delimited(spark, path, ORDER_LINES, MONTH_FIRST_TIME)
+    seen = Observation()
+    counted = records.observe(seen, F.count(RAW).alias("unreadable"))
+    counted.where(F.col(RAW).isNull()).drop(RAW).write.mode("overwrite").parquet(f"{out_dir}/order_lines")
+    if seen.get["unreadable"]:
+        unreadable = records.where(F.col(RAW).isNotNull())
+    else:
+        unreadable = spark.createDataFrame([], records.schema)
+    replace_table(unreadable.withColumnRenamed(RAW, "record"), f"{out_dir}/order_lines_quarantine")
+    return spark.read.schema(ORDER_LINES).parquet(f"{out_dir}/order_lines")
+
+
 def cleaned_deliveries(deliveries: DataFrame) -> DataFrame:
     """Typed distance and duration and cancellation flags for every delivery row."""
     return deliveries.select(
         "order_id",
         "driver_id",
         "pickup_ts",
-        parse_distance_km("distance").cast(DISTANCE_TYPE).alias("distance_km"),
+        parse_distance_km("distance").try_cast(CLEAN_DISTANCE).alias("distance_km"),
         parse_duration_minutes("duration").alias("duration_minutes"),
         is_cancelled("cancellation").alias("is_cancelled"),
         mentions_cancellation("cancellation").alias("mentions_cancel"),
@@ -81,7 +105,7 @@ def cleaned_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def delivery_quarantine(deliveries: DataFrame) -> DataFrame:
     """Delivery rows whose non-NULL distance or duration text does not parse, as received."""
-    bad = (F.col("distance").isNotNull() & parse_distance_km("distance").isNull()) | (
+    bad = (F.col("distance").isNotNull() & parse_distance_km("distance").try_cast(CLEAN_DISTANCE).isNull()) | (
         F.col("duration").isNotNull() & parse_duration_minutes("duration").isNull()
     )
     return deliveries.where(bad)

@@ -219,15 +219,14 @@ def membership_cohort_revenue(memberships: DataFrame, purchases: DataFrame, prod
 def duration_from_distance_model(deliveries: DataFrame) -> DataFrame:
     """Least-squares line of delivery minutes on distance over delivered rows.
 
-    Distances have two decimals, so hundredths of a kilometre are integers
-    and every moment is summed exactly (:func:`dabba.plans.delivery.exact_moments`);
-    floating point is used once, at the end: with b = sxy / sxx per
-    hundredth, slope = 100 b, intercept = (sum_y - b sum_x) / n and
+    Distances in millimetres are integers, so every moment is summed exactly
+    (:func:`dabba.plans.delivery.exact_moments`); floating point is used once,
+    at the end: with b = sxy / sxx per millimetre, slope = 1,000,000 b, intercept = (sum_y - b sum_x) / n and
     rmse = sqrt((syy - sxy b) / n^2).  NULL fit with fewer than two distinct
     distances (sxx = 0).
     """
     rows = deliveries.where(~is_cancelled("cancellation")).select(
-        (parse_distance_km("distance") * 100).cast("bigint").alias("x"),
+        (parse_distance_km("distance") * 1_000_000).cast("bigint").alias("x"),
         parse_duration_minutes("duration").alias("y"),
     ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     m = rows.agg(*exact_moments(F.col("x"), F.col("y")))
@@ -237,6 +236,6 @@ def duration_from_distance_model(deliveries: DataFrame) -> DataFrame:
     return m.select(
         F.col("n").cast("bigint").alias("n_rows"),
         F.when(ok, (sy - b * sx) / n).alias("intercept"),
-        F.when(ok, b * F.lit(100.0)).alias("slope"),
+        F.when(ok, b * F.lit(1e6)).alias("slope"),
         F.when(ok, F.sqrt(F.greatest((syy - sxy * b) / (n * n), F.lit(0.0)))).alias("rmse"),
     )

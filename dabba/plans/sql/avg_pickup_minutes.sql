@@ -3,7 +3,7 @@ WITH joined AS (
     SELECT l.order_id, l.customer_id, d.driver_id,
            date_diff('minute', l.order_ts, d.pickup_ts) AS lag,
            CASE WHEN regexp_full_match(trim(replace(lower(d.distance), 'km', '')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
-                THEN TRY_CAST(trim(replace(lower(d.distance), 'km', '')) AS DECIMAL(12, 2)) END AS distance_km
+                THEN TRY_CAST(trim(replace(lower(d.distance), 'km', '')) AS DECIMAL(24, 6)) END AS distance_km
     FROM order_lines l JOIN deliveries d ON l.order_id = d.order_id
     WHERE d.pickup_ts IS NOT NULL),
 kept AS (

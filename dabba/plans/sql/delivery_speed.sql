@@ -9,7 +9,7 @@ texts AS (
     FROM deliveries WHERE distance IS NOT NULL),
 parsed AS (
     SELECT order_id, driver_id,
-           CASE WHEN regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(dist_t AS DECIMAL(12, 2)) END AS km,
+           CASE WHEN regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(dist_t AS DECIMAL(24, 6)) END AS km,
            CASE WHEN regexp_full_match(dur_t, '[+-]?[0-9]+') THEN TRY_CAST(dur_t AS BIGINT) END AS mins
     FROM texts)
 SELECT p.order_id, p.driver_id,

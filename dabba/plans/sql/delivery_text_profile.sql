@@ -13,7 +13,7 @@ texts AS (
 SELECT column_name, raw_value, n_rows,
        CASE WHEN raw_value IS NULL THEN NULL
             WHEN column_name = 'distance'
-            THEN coalesce(regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') AND TRY_CAST(dist_t AS DECIMAL(12, 2)) IS NOT NULL, false)
+            THEN coalesce(regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') AND TRY_CAST(dist_t AS DECIMAL(24, 6)) IS NOT NULL, false)
             ELSE coalesce(regexp_full_match(dur_t, '[+-]?[0-9]+') AND TRY_CAST(dur_t AS BIGINT) IS NOT NULL, false)
        END AS parses
 FROM texts

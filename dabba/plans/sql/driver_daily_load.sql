@@ -8,7 +8,7 @@ WITH texts AS (
     FROM deliveries WHERE pickup_ts IS NOT NULL AND driver_id IS NOT NULL),
 parsed AS (
     SELECT driver_id, day,
-           CASE WHEN regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(dist_t AS DECIMAL(12, 2)) END AS km,
+           CASE WHEN regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(dist_t AS DECIMAL(24, 6)) END AS km,
            CASE WHEN regexp_full_match(dur_t, '[+-]?[0-9]+') THEN TRY_CAST(dur_t AS BIGINT) END AS mins
     FROM texts)
 SELECT driver_id, day, count(*) AS n_deliveries, CAST(sum(km) AS DOUBLE) AS total_km, avg(mins) AS avg_duration_minutes

@@ -13,7 +13,7 @@ records AS (
 delivered AS (
     SELECT order_id, any_value(n) AS n, min(driver_id) AS driver_id, min(pickup_ts) AS pickup_ts,
            bool_or(coalesce(contains(lower(cancellation), 'cancel'), false)) AS cancelled,
-           min(CASE WHEN regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(dist_t AS DOUBLE) END) AS km,
+           min(CASE WHEN regexp_full_match(dist_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(dist_t AS DECIMAL(24, 6))::DOUBLE END) AS km,
            min(CASE WHEN regexp_full_match(dur_t, '[+-]?[0-9]+') THEN TRY_CAST(dur_t AS BIGINT) END) AS minutes
     FROM records GROUP BY order_id)
 SELECT order_id, customer_id, ordered_at, n_items,
