@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dabba.llm import exact_copies, mixing, near_copies, neural_lm, piece_encoding, secret_owners, shard_tree, toxicity, vector_search
+from dabba.llm import collocations, exact_copies, mixing, near_copies, neural_lm, piece_encoding, resampling, secret_owners, shard_tree, toxicity, vector_search, web_archive
+from dabba.sources.storage import output_root
 from dabba.sources.tables import table_path
 
 #: Parts that each source gets of every stretch of the mixture; sources not named share one part.
@@ -70,3 +72,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose three-word shingles overlap by nine tenths."""
     return near_copies.near_copies(read(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn to look like the benchmark's texts."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new archive of all pages says about each of them."""
+    folder = f"{output_root(spark, 'archives')}/{uuid.uuid4().hex}"
+    web_archive.write_archive(read(spark, data_dir, "pages"), folder)
+    return web_archive.read_archive(spark, folder, payloads=False).drop("payload", "url")
