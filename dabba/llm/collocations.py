@@ -32,7 +32,7 @@ BREAKS = list(b".,;:!?\n\x0b\x0c\r")
 PLACES = 1 << 27
 
 #: Bytes of text whose equal phrases are counted together before they are sent on.
-RUN_BYTES = 1 << 24
+RUN_BYTES = 1 << 22
 
 #: Language of texts without one.
 NO_LANGUAGE = "und"
