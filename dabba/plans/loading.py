@@ -25,6 +25,7 @@ from dabba.functions.cleaning import (
 from dabba.functions.dates import hour_bracket, weekday_name
 from dabba.plans.profiles import parsed_signups
 from dabba.sources.delimited import RAW, read_delimited
+from dabba.sources.partials import read_partials
 from dabba.sources.schemas import DELIVERY_TABLES, LOYALTY_TABLES, MEMBERSHIPS, ORDER_LINES
 from dabba.sources.tables import read_checked
 from dabba.sources.writers import (
@@ -32,7 +33,6 @@ from dabba.sources.writers import (
     compact_earliest,
     merge_earliest,
     read_batches,
-    read_earliest,
     replace_table,
 )
 
@@ -183,11 +183,12 @@ def append_batches(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]]
 def upsert_memberships(spark: SparkSession, batches: Iterable[DataFrame], target: str) -> DataFrame:
     """Merge membership batches into one table keyed by user, keeping each first joining date.
 
-    Each batch costs a write proportional to its size; the partials are
-    compacted into a snapshot once many have accumulated.
+    Each batch costs a write proportional to its size.  When all have been merged,
+    they are folded into the stored table, which has one row per user; it is
+    returned.
     """
     schema = StructType([MEMBERSHIPS["user_id"], MEMBERSHIPS["member_since"]])
     for batch in batches:
         merge_earliest(spark, target, batch.select("user_id", "member_since"), "user_id", "member_since")
-    compact_earliest(spark, target, schema, "user_id", "member_since")
-    return read_earliest(spark, target, schema, "user_id", "member_since")
+    compact_earliest(spark, target, schema, "user_id", "member_since", min_batches=1)
+    return read_partials(spark, target, schema)

@@ -27,7 +27,8 @@ def _with_batch(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField("batch_id", LongType(), True)])
 
 
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:
@@ -38,7 +39,7 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
     """The highest batch id folded into a committed snapshot, or None."""
-    snaps = _read_parquet(spark, f"{out_dir}/snapshots", StructType([StructField("upto", LongType(), True)]))
+    snaps = read_or_none(spark, f"{out_dir}/snapshots", StructType([StructField("upto", LongType(), True)]))
     if snaps is None:
         return None
     row = snaps.agg(F.max("upto").alias("upto")).first()
@@ -53,7 +54,7 @@ def read_partials(spark: SparkSession, out_dir: str, schema: StructType, through
     """
     fields = schema.fieldNames()
     upto = latest_snapshot(spark, out_dir)
-    parts = _read_parquet(spark, partials_path(out_dir), _with_batch(schema))
+    parts = read_or_none(spark, partials_path(out_dir), _with_batch(schema))
     if parts is not None:
         if upto is not None:
             parts = parts.where(F.col("batch_id") > upto)
@@ -79,7 +80,7 @@ def compact_partials(
     stream may keep writing meanwhile.  Returns the last batch folded in, or
     None when there was nothing new.
     """
-    parts = _read_parquet(spark, partials_path(out_dir), _with_batch(schema))
+    parts = read_or_none(spark, partials_path(out_dir), _with_batch(schema))
     if parts is None:
         return None
     last = parts.agg(F.max("batch_id")).first()[0]
@@ -92,7 +93,7 @@ def compact_partials(
 
 def pending_batches(spark: SparkSession, out_dir: str, schema: StructType) -> int:
     """Number of committed batches not yet folded into a snapshot."""
-    parts = _read_parquet(spark, partials_path(out_dir), _with_batch(schema))
+    parts = read_or_none(spark, partials_path(out_dir), _with_batch(schema))
     if parts is None:
         return 0
     upto = latest_snapshot(spark, out_dir)

@@ -51,3 +51,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose last write was completed.
+
+    Spark puts its success marker into a folder when all files are in place, so
+    the marker is looked for, on whichever file system the folder is.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getParent().toString() for status in found or []]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dabba.sources.partials import compact_partials, partials_path, pending_batches, read_partials
-from dabba.sources.storage import output_root
+from dabba.sources.storage import committed_folders, output_root
 
 
 def source_tag(data_dir: str) -> str:
@@ -40,15 +40,43 @@ def replace_table(df: DataFrame, path: str) -> int:
     return int(df.sparkSession.read.parquet(path).count())
 
 
+def publish_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and return what was written.
+
+    Each version has its own folder ``version=<n>``, complete once it has its
+    success marker.  Readers of an earlier version are not disturbed, and a stop
+    while writing leaves that one in force: see :func:`read_version`.
+    """
+    spark = df.sparkSession
+    folder = f"{path}/version={(_last_version(spark, path) or 0) + 1}"
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table written by :func:`publish_version`."""
+    last = _last_version(spark, path)
+    if last is None:
+        raise ValueError(f"no version of {path} has been written yet")
+    return spark.read.parquet(f"{path}/version={last}")
+
+
+def _last_version(spark: SparkSession, path: str) -> int | None:
+    names = (folder.rpartition("version=")[2] for folder in committed_folders(spark, f"{path}/version=*"))
+    return max(map(int, names), default=None)
+
+
 def append_batch(df: DataFrame, path: str, batch_id: str) -> None:
     """Append one batch to the table at ``path`` exactly once.
 
-    The batch lands in its own ``batch_id=<id>`` folder, written in overwrite
-    mode: submitting the same batch again, after a stop before or after its
-    write finished, replaces that folder with the same rows and adds nothing.
+    The batch lands in its own ``batch_id=<id>`` folder.  A batch that is there
+    already is left alone, so submitting it again, and stopping while doing so,
+    changes nothing.  One that a stop left unfinished is written again in full.
     Identical rows inside or across batches are all kept.
     """
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    folder = f"{path}/batch_id={batch_id}"
+    if not committed_folders(df.sparkSession, folder):
+        df.write.mode("overwrite").parquet(folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -48,27 +48,12 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 
 
 def start_order_ingest(lines: DataFrame, out_dir: str, checkpoint: str, *, once: bool = True):
-    """Write order lines continuously to ``<out_dir>/table`` with the exactly-once file sink."""
-    writer = (
-        lines.writeStream.format("parquet")
-        .option("path", f"{out_dir}/table")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if once:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    """Write order lines continuously to a table; every batch lands exactly once."""
+    return run_partials(lines, lambda batch: batch, out_dir, checkpoint, once=once)
 
 
 def order_ingest_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(ORDER_LINES).parquet(f"{out_dir}/table")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], ORDER_LINES)
-        raise
+    return read_partials(spark, out_dir, ORDER_LINES)
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dabba.sources.tables import Tables
-from dabba.sources.writers import job_output, replace_table, source_tag
+from dabba.sources.writers import job_output, publish_version
 from dabba.streaming import analyses as a
 from dabba.streaming.runtime import stream_checkpoint, stream_table
 
@@ -22,20 +22,17 @@ COMPACT_AFTER = 16
 
 
 def job_paths(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
-    """Output and checkpoint folders of a job.
-
-    Partial results belong to one checkpoint: a new checkpoint folder reads
-    everything again and starts a new set, so no row counts twice or is lost.
-    """
+    """Output and checkpoint folders of a job."""
     out = job_output(spark, job, data_dir, out_dir)
-    checkpoint = stream_checkpoint(spark, job, out)
-    return f"{out}/{source_tag(checkpoint)}", checkpoint
+    return out, stream_checkpoint(spark, job, out)
 
 
 def _published(result: DataFrame, out: str) -> DataFrame:
-    """Store the current result as the table ``<out>/result`` and return that table."""
-    replace_table(result, f"{out}/result")
-    return result.sparkSession.read.schema(result.schema).parquet(f"{out}/result")
+    """Store the current result as a new version of the table ``<out>/result`` and return it.
+
+    Readers of the version before are not disturbed.
+    """
+    return publish_version(result, f"{out}/result")
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

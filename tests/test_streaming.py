@@ -47,7 +47,7 @@ NAMES = [f.__name__ for f in jobs.STREAMING_JOBS]
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name, monkeypatch):
+def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name):
     landing = tmp_path / "landing"
     landing.mkdir()
     for static in STATIC:
@@ -87,9 +87,11 @@ def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name, monkeypatc
             crc.unlink()
     assert_same(job(spark, str(landing), out), con, reference_sql(name))
 
-    if name != "stream_order_ingest":
-        # With the output kept and a new checkpoint folder, everything is read again and counts once.
-        monkeypatch.setattr(streaming_jobs, "stream_checkpoint", lambda *_: str(tmp_path / "new-checkpoint"))
+    # The tables are kept but the checkpoint is gone: everything is read again and counts once,
+    # also where a snapshot of the lost query's partials exists.
+    lost = tmp_path / "lost"
+    for moved in range(2):
+        checkpoint.rename(f"{lost}-{moved}")
         assert_same(job(spark, str(landing), out), con, reference_sql(name))
 
 
