@@ -12,11 +12,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from dabba.functions import cleaning, dates, numbers
 from dabba.operators import ranking, temporal
-from dabba.plans import loading, loyalty
+from dabba.plans import delivery, loading, loyalty
 from dabba.sources import schemas
 from dabba.sources.partials import compact_partials, latest_snapshot, pending_batches, read_partials
 from dabba.sources.tables import conform, read_table
-from dabba.sources.writers import append_batch, compact_earliest, merge_earliest, read_batches, read_earliest
+from dabba.sources.writers import (
+    append_batch,
+    compact_earliest,
+    merge_earliest,
+    publish_version,
+    read_batches,
+    read_earliest,
+    read_version,
+)
 
 T = dt.datetime
 D = dt.date
@@ -255,3 +263,67 @@ def test_partial_tables_fold_snapshots_and_newer_batches(spark, tmp_path):
     assert compact_partials(spark, table, schema, fold) == 2
     assert compact_partials(spark, table, schema, fold) is None
     assert current() == [(1, 5), (2, 5), (3, 1)]
+
+
+def test_resubmitted_batch_is_left_alone(spark, tmp_path):
+    """A committed batch is not rewritten; one that a stop left unfinished is."""
+    target = tmp_path / "lines"
+    one = spark.createDataFrame([(1, 10, 100, "", "", None)], schemas.ORDER_LINES)
+    append_batch(one, str(target), "a")
+    files = {f.name: f.stat().st_mtime_ns for f in (target / "batch_id=a").iterdir()}
+    append_batch(one, str(target), "a")
+    assert {f.name: f.stat().st_mtime_ns for f in (target / "batch_id=a").iterdir()} == files
+    (target / "batch_id=a" / "_SUCCESS").unlink()
+    append_batch(one, str(target), "a")
+    assert read_batches(spark, str(target), schemas.ORDER_LINES).count() == 1
+
+
+def test_published_versions(spark, tmp_path):
+    path = str(tmp_path / "result")
+    with pytest.raises(ValueError, match="no version"):
+        read_version(spark, path)
+    first = publish_version(spark.range(3), path)
+    publish_version(spark.range(5), path)
+    assert first.count() == 3 and read_version(spark, path).count() == 5
+
+
+@pytest.mark.parametrize("change", ["missing", "renamed", "retyped", "added"])
+def test_loads_refuse_tables_without_their_declared_schema(spark, odd, tmp_path, change):
+    for load, tables, name, column in (
+        (loading.load_delivery_tables, schemas.DELIVERY_TABLES, "deliveries", "pickup_ts"),
+        (loading.load_loyalty_tables, schemas.LOYALTY_TABLES, "products", "price"),
+    ):
+        source = tmp_path / name
+        for table in tables:
+            df = spark.read.parquet(f"{odd}/{table}.parquet").limit(5)
+            if table == name:
+                df = {
+                    "missing": lambda: df.drop(column),
+                    "renamed": lambda: df.withColumnRenamed(column, "other"),
+                    "retyped": lambda: df.withColumn(column, F.col(column).cast("string")),
+                    "added": lambda: df.withColumn("other", F.lit(1)),
+                }[change]()
+            df.write.parquet(f"{source}/{table}.parquet")
+        with pytest.raises(ValueError, match=f"{name} does not have its declared schema"):
+            load(spark, str(source), str(tmp_path / "out"))
+
+
+def test_distances_keep_all_their_digits(spark):
+    at = T(2021, 1, 1, 10)
+    lines = spark.createDataFrame([(1, 7, 1, None, None, at)], schemas.ORDER_LINES)
+    deliveries = spark.createDataFrame([(1, 5, at, "12.345 km", "10", None)], schemas.DELIVERIES)
+    assert delivery.avg_distance_per_customer(lines, deliveries).first()["avg_km"] == 12.345
+    assert delivery.delivery_speed(deliveries, lines).first()["km_per_minute"] == 12.345 / 10
+
+
+def test_quarantine_tables_hold_what_does_not_parse(spark, tmp_path):
+    at = T(2021, 1, 1, 10)
+    good, bad = (1, 5, at, "3 km", "10 mins", None), (2, 5, at, "far", "1 hour", None)
+    none = (3, 5, None, None, None, "Cancellation")
+    cleaned = loading.clean_deliveries(spark, spark.createDataFrame([good, bad, none], schemas.DELIVERIES), str(tmp_path))
+    assert cleaned.count() == 3
+    assert list(map(tuple, spark.read.parquet(f"{tmp_path}/deliveries_quarantine").collect())) == [bad]
+    users = spark.createDataFrame([(1, "02-29-2020"), (2, "02-29-2021"), (3, None)], schemas.APP_USERS)
+    loading.parse_user_signups(spark, users, str(tmp_path))
+    aside = spark.read.parquet(f"{tmp_path}/app_users_quarantine").select("user_id", "signed_up_on")
+    assert sorted(map(tuple, aside.collect())) == [(2, "02-29-2021"), (3, None)]

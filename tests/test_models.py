@@ -1,10 +1,13 @@
 """Learned models: held-out quality against simple baselines, and output shape."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from dabba import jobs
 from dabba.plans import models
+from dabba.sources import schemas
 from dabba.sources.tables import Tables
 
 
@@ -72,8 +75,60 @@ def test_customer_segments_cover_every_buyer(spark, data_dir):
 def test_membership_propensity_scores_non_members(spark, data_dir):
     t = Tables(spark, data_dir)
     scored = jobs.membership_propensity(spark, data_dir)
-    members = t.memberships.where(F.col("member_since").isNotNull()).select("user_id")
+    members = t.memberships.select("user_id")
     assert scored.join(members, "user_id", "left_semi").count() == 0
     expected = t.app_users.select("user_id").distinct().join(members, "user_id", "left_anti").count()
     assert scored.count() == expected
     assert scored.where((F.col("propensity") < 0) | (F.col("propensity") > 1)).count() == 0
+
+
+def test_propensity_finds_a_planted_signal(spark):
+    # Invented users: those who buy monthly join the next year, the others never do.
+    sales, members = [], []
+    for user in range(300):
+        busy, joins = user % 3 == 0, 2019 + user % 4
+        for year in range(2017, 2023):
+            sales += [(user, dt.date(year, month, 3), user % 7) for month in (range(1, 13) if busy and year >= joins - 1 else (6,))]
+        if busy and user % 2:
+            members.append((user, dt.date(joins, 5, 1)))
+    members.append((1, None))
+    users = spark.createDataFrame([(u, None) for u in range(300)], schemas.APP_USERS)
+    scored = models.membership_propensity(
+        spark.createDataFrame(sales, schemas.PURCHASES), spark.createDataFrame(members, schemas.MEMBERSHIPS), users
+    ).collect()
+    busy = [r["propensity"] for r in scored if r["user_id"] % 3 == 0]
+    quiet = [r["propensity"] for r in scored if r["user_id"] % 3]
+    assert len(busy) == 50 and len(quiet) == 199
+    assert min(busy) > 3 * max(quiet)
+
+
+def test_classifier_finds_a_planted_signal(spark):
+    # Invented orders: those of two drivers in five are always cancelled.
+    lines = [(o, 1, 1, None, None, dt.datetime(2021, 1, 1 + o % 28, o % 24)) for o in range(1500)]
+    rows = [(o, o % 5, None, None, None, "Cancellation" if o % 5 < 2 else None) for o in range(1500)]
+    scored = models.cancellation_classifier(
+        spark.createDataFrame(lines, schemas.ORDER_LINES), spark.createDataFrame(rows, schemas.DELIVERIES)
+    ).where("held_out").collect()
+    assert len(scored) > 200 and all(r["cancelled"] == r["predicted_cancelled"] for r in scored)
+
+
+def test_segments_separate_planted_groups(spark):
+    # Invented buyers of two kinds: one cheap purchase, or fifty dear ones on different days.
+    sales = [(u, dt.date(2020, 1, 1) + dt.timedelta(7 * n), 1 + u % 2) for u in range(60) for n in range(50 if u % 2 else 1)]
+    products = spark.createDataFrame([(1, "tea", 1), (2, "feast", 100)], schemas.PRODUCTS)
+    none = spark.createDataFrame([], schemas.MEMBERSHIPS)
+    found = models.customer_segments(spark.createDataFrame(sales, schemas.PURCHASES), products, none, k=2).collect()
+    kinds = {(r["user_id"] % 2, r["segment"]) for r in found}
+    assert len(found) == 60 and len(kinds) == 2 and len({s for _, s in kinds}) == 2
+
+
+def test_recommendations_do_not_depend_on_the_product_block(spark, data_dir, monkeypatch):
+    # The same factors scored in one block and in many.
+    t = Tables(spark, data_dir)
+    key = lambda r: (r["user_id"], r["product_id"])
+    whole = {key(r): r["score"] for r in jobs.product_recommendations(spark, data_dir).collect()}
+    monkeypatch.setattr(models, "PRODUCT_BLOCK", 100)
+    cut = {key(r): r["score"] for r in models.product_recommendations(t.purchases, t.products).collect()}
+    assert len(whole) == len(cut)
+    same = whole.keys() & cut.keys()
+    assert len(same) > 0.95 * len(whole) and all(abs(whole[p] - cut[p]) < 0.02 for p in same)
