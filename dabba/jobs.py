@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dabba.plans import approx, baskets, delivery, forecast, kitchen, loading, loyalty, models, orders, profiles, quality, trends
+from dabba.plans import approx, baskets, delivery, forecast, kitchen, loading, loyalty, models, orders, profiles, promises, quality, spending, trends
 from dabba.sources.schemas import ALL_TABLES
 from dabba.sources.tables import Tables
 from dabba.sources.writers import job_output
@@ -172,6 +172,16 @@ def kitchen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return kitchen.kitchen_tickets(t.order_lines, t.menu, t.ingredients)
 
 
+def cancellation_reasons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.cancellation_reasons_by_month(t.deliveries, t.order_lines)
+
+
+def pickup_minutes_by_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.pickup_minutes_by_backlog(t.order_lines, t.deliveries)
+
+
 def prep_time_item_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return delivery.prep_time_item_correlation(t.order_lines, t.deliveries)
@@ -192,6 +202,16 @@ def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.user_rfm_scores(t.purchases, t.products)
 
 
+def points_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return loyalty.points_statements(t.purchases, t.products, t.point_rules)
+
+
+def membership_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return spending.membership_uplift(t.purchases, t.products, t.memberships)
+
+
 def spend_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return loyalty.spend_per_user(t.purchases, t.products)
@@ -440,6 +460,37 @@ def item_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     return forecast.item_demand_forecast(spark, Tables(spark, data_dir).order_lines, out)
 
 
+def delivery_promise(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = job_output(spark, "delivery_promise", data_dir, out_dir)
+    return promises.delivery_promise(spark, t.order_lines, t.deliveries, out)
+
+
+def user_spend_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = job_output(spark, "user_spend_forecast", data_dir, out_dir)
+    return spending.user_spend_forecast(spark, t.purchases, t.products, out)
+
+
+DATA_CHECKS = [
+    "orphan_deliveries",
+    "orders_without_delivery",
+    "repeated_delivery_records",
+    "conflicting_delivery_status",
+    "pickup_before_order",
+    "unknown_menu_items",
+    "unknown_products",
+    "purchases_before_signup",
+]
+
+
+def quality_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every data check after a load, each to its own table, and return how many rows each found."""
+    out = job_output(spark, "quality_run", data_dir, out_dir)
+    builders = {name: (lambda f=globals()[name]: f(spark, data_dir)) for name in DATA_CHECKS}
+    return loading.publish_answers(spark, builders, out).toDF("check_name", "n_findings")
+
+
 DELIVERY_ANSWERS = [
     "items_per_order",
     "total_items",

@@ -27,7 +27,7 @@ from dabba.functions.cleaning import (
 )
 from dabba.functions.dates import hour_bracket, minutes_crossed, weekday_name
 from dabba.functions.numbers import int_div, ratio
-from dabba.operators.intervals import peak_overlap
+from dabba.operators.intervals import open_at_start, peak_overlap
 from dabba.operators.ranking import one_row_per_key, top_with_ties
 
 # ---------------------------------------------------------------------------
@@ -430,3 +430,34 @@ def peak_concurrent_deliveries(deliveries: DataFrame) -> DataFrame:
         "driver_id", F.col("pickup_ts").alias("started"), (F.col("pickup_ts") + length).alias("ended")
     )
     return peak_overlap(trips, "driver_id").withColumnRenamed("n_intervals", "n_deliveries")
+
+
+def cancellation_reasons_by_month(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Cancelled deliveries per month of ordering and reason family.
+
+    An order belongs to the month of its earliest line.  Deliveries are counted
+    per order before the months are joined, so lines never multiply them.
+    """
+    reason = cancellation_family("cancellation").alias("reason")
+    cancelled = deliveries.select("order_id", reason).where("reason IS NOT NULL").groupBy("order_id", "reason").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    placed = lines.groupBy("order_id").agg(F.min("order_ts").alias("placed"))
+    return cancelled.join(placed, "order_id", "left").groupBy(
+        F.year("placed").alias("year"), F.month("placed").alias("month"), "reason"
+    ).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_orders"))
+
+
+def pickup_minutes_by_backlog(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Mean minutes from order to pickup, by the number of orders already waiting for theirs.
+
+    Shows whether a backlog slows pickups down.  An order waits from its first
+    line until its first pickup.
+    """
+    placed = lines.groupBy("order_id").agg(F.min("order_ts").alias("started"))
+    picked = deliveries.groupBy("order_id").agg(F.min("pickup_ts").alias("ended"))
+    waits = placed.join(picked, "order_id").where("started < ended").withColumn("minutes", minutes_crossed("started", "ended"))
+    moments = open_at_start(waits, "minutes")
+    return moments.groupBy(F.col("n_open").alias("n_waiting")).agg(
+        F.sum("n_started").alias("n_orders"), (F.sum("minutes") / F.sum("n_started")).alias("avg_minutes")
+    )

@@ -10,7 +10,7 @@ so a heavy buyer's history is never sorted inside a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dabba.functions.numbers import int_div
@@ -238,3 +238,34 @@ def user_rfm_scores(purchases: DataFrame, products: DataFrame, levels: int = 5)
         return F.array_max(F.array(F.lit(1), *reached)).cast("int").alias(name)
 
     return users.select("*", *[scored(name) for name in measures])
+
+
+def points_statements(
+    purchases: DataFrame, products: DataFrame, point_rules: DataFrame, point_value: float = POINT_VALUE
+) -> DataFrame:
+    """Monthly statement per user: points brought forward, earned and reached, and their value.
+
+    Points come from the spend on a product since the first purchase, so spend
+    that does not fill a point is carried on to later months.  Purchases are
+    counted per month before anything is joined, and windows only see months.
+    """
+    dated = purchases.where(F.col("user_id").isNotNull() & F.col("sale_date").isNotNull())
+    units = dated.groupBy("user_id", "product_id", F.trunc("sale_date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    priced_units = units.join(products.select("product_id", "price"), "product_id", "left").join(
+        point_rules.select("product_id", "spend_per_point"), "product_id", "left"
+    )
+    months = Window.partitionBy("user_id", "product_id").orderBy("month")
+    spend = F.sum(F.col("n") * F.coalesce("price", F.lit(0)))
+    reached = F.coalesce(int_div(spend.over(months.rowsBetween(Window.unboundedPreceding, 0)), "spend_per_point"), F.lit(0))
+    earned = priced_units.withColumn("reached", reached)
+    earned = earned.withColumn("earned", F.col("reached") - F.coalesce(F.lag("reached").over(months), F.lit(0)))
+    monthly = earned.groupBy("user_id", "month").agg(F.sum("earned").alias("earned_points"))
+    closing = F.sum("earned_points").over(Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
+    return monthly.withColumn("closing_points", closing).select(
+        "user_id",
+        "month",
+        (F.col("closing_points") - F.col("earned_points")).alias("opening_points"),
+        "earned_points",
+        "closing_points",
+        (F.col("closing_points") * F.lit(point_value)).alias("closing_value"),
+    )
