@@ -16,6 +16,7 @@ set.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabba.llm.components import components
+from dabba.llm.shipping import broadcast_with_code
 from dabba.llm.words import BASE, WordHasher, mix, shingle_hashes
 from dabba.sources.storage import reliable_checkpoint
 
@@ -153,11 +155,11 @@ def candidates(texts: DataFrame, prefixes: Prefixes, size: int, buckets: int) ->
     If the extended prefix of either set is all rare, the pair must have
     ``SHARED`` keys in common; with frequent shingles in both, one is enough.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(prefixes)
+    shared = broadcast_with_code(texts.sparkSession, prefixes)
     percent = prefixes.percent
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, own, seen = WordHasher(), shared.value.tabulate(), set()
+        hasher, own, seen = WordHasher(), pickle.loads(shared.value).tabulate(), set()
         for batch in batches:
             keys, sets = [], []
             for _, s in texts_as_sets(batch, hasher, size):

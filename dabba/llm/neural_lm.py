@@ -16,6 +16,7 @@ are read; the others are shuffled to their counts.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dabba.llm.shipping import broadcast_with_code
 from dabba.llm.words import WordHasher
 from dabba.sources.storage import reliable_checkpoint
 
@@ -191,10 +193,10 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     end = int(known.classes(np.array([END]))[0])
     in_vocabulary = np.isin(known.words, known.vocabulary)
     rest = known.total - int(known.counts[in_vocabulary].sum()) + known.distinct - int(in_vocabulary.sum()) + 1
-    shared = docs.sparkSession.sparkContext.broadcast((known, by_far, by_near, normaliser))
+    shared = broadcast_with_code(docs.sparkSession, (known, by_far, by_near, normaliser))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, by_far, by_near, normaliser = shared.value
+        known, by_far, by_near, normaliser = pickle.loads(shared.value)
         hasher, log_counts = WordHasher(), np.log10(known.counts + 1.0)
         for batch in batches:
             columns: list[list] = [[], [], [], [], [], []]

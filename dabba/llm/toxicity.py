@@ -11,6 +11,7 @@ the share of toxic votes is the score, and the examples are its evidence.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,6 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dabba.llm.shipping import broadcast_with_code
+from dabba.sources.storage import reliable_checkpoint
+
 #: Labelled examples used at most, and examples in a block of the index.
 EXAMPLES, BLOCK = 12_000, 64
 
@@ -175,9 +179,9 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Example
 
     Without any label the index is empty and every score is that of a coin.
     """
-    rows = labelled_examples(docs, labels, examples)
+    rows = reliable_checkpoint(labelled_examples(docs, labels, examples))
     chosen = informative_terms(rows)
-    index = ExampleIndex(chosen, examples)
+    index = ExampleIndex(chosen, rows.count())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,13 +206,13 @@ def score(docs: DataFrame, index: ExampleIndex, keep: list[str], text: str = "te
 
 def scored_rows(docs: DataFrame, index: ExampleIndex, keep: list[str], text: str, below: float | None) -> DataFrame:
     """``row`` (a struct of the ``keep`` columns) and ``toxicity`` of the documents of ``score``."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast_with_code(docs.sparkSession, index)
     rows = docs.select(F.struct(*keep).alias("row"), F.col(text).cast("string").alias("text"))
     columns = F.struct(F.lit(0.0).alias("score"), F.array().cast(EVIDENCE.format(id="string")).alias("evidence"))
     schema = rows.select("row", columns.alias("toxicity")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, known = shared.value, {}
+        own, known = pickle.loads(shared.value), {}
         for batch in batches:
             results = []
             for body in batch["text"].to_pylist():
