@@ -118,7 +118,18 @@ def test_language_model(spark):
 
 
 def test_model_probabilities_add_up_to_one():
-    model = neural_lm.LogBilinear(20, np.zeros(20))
-    by_far, by_near, normaliser = model.tables()
-    chances = np.exp(by_far[3] + by_near[5] - normaliser[3, 5])
-    assert math.isclose(chances.sum(), 1, rel_tol=1e-5)
+    uses = np.array([40, 9, *range(900, 0, -10)])
+    model = neural_lm.LogBilinear(uses)
+    trainer, draw = neural_lm.Trainer(model), np.random.default_rng(4)
+    for _ in range(20):
+        trainer.step(*draw.integers(0, len(uses), (3, 500)))
+    entries = np.arange(len(uses))
+    for before, last in ((3, 5), (0, 1), (91, 0)):
+        chances = np.exp(model.log_chance(np.full(len(uses), before), np.full(len(uses), last), entries))
+        assert math.isclose(chances.sum(), 1, rel_tol=1e-4)
+
+
+def test_classes_cover_all_entries():
+    for uses in ([5], [5, 1], [0, 3, 1000, 900, 2, 2, 2, 1], [0, *range(5000, 0, -1)]):
+        starts = neural_lm.class_starts(np.array(uses))
+        assert starts[0] == 0 and starts[1] == 1 and starts[-1] == len(uses) and (np.diff(starts) > 0).all()
