@@ -187,6 +187,7 @@ class Trainer:
     def move(self, name: str, rows: np.ndarray, gains: np.ndarray) -> None:
         """Move the named vectors along their gains; a row may occur more than once."""
         vectors, moved, width = getattr(self.model, name), self.moved[name], gains.shape[1]
+        rows = rows.astype(np.intp)
         np.add.at(moved, rows, np.einsum("ij,ij->i", gains, gains) / np.float32(width))
         steps = gains * (np.float32(RATE) / np.sqrt(moved[rows]))[:, None]
         np.add.at(vectors.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), steps.ravel())
@@ -225,10 +226,12 @@ def train(texts: DataFrame, known: Frequencies) -> LogBilinear:
     """Train on all texts; only the averaged vectors reach the driver."""
     uses, end = known.uses(), int(known.find(np.array([END]))[2][0])
     names = [f"v{k}" for k in range(3 * WIDTH + 1)]
-    shared = broadcast_with_code(texts.sparkSession, (known, LogBilinear(uses)))
+    shared = broadcast_with_code(texts.sparkSession, (known, uses))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, model = pickle.loads(shared.value)
+        known, uses = pickle.loads(shared.value)
+        # Made here, as NumPy adds to rows of an unpickled array about twenty times slower.
+        model = LogBilinear(uses)
         hasher, trainer, seen = WordHasher(), Trainer(model), np.zeros(model.size, np.int64)
         for batch in batches:
             for _, words, starts in tokens(batch, hasher):
