@@ -29,8 +29,11 @@ from dabba.llm.shipping import broadcast_with_code
 from dabba.llm.words import BASE, WordHasher, mix, shingle_hashes
 from dabba.sources.storage import reliable_checkpoint
 
-#: A shingle in more texts than this is frequent; so many frequent shingles are told apart at most.
-RARE, FREQUENT = 8, 1 << 20
+#: A shingle in more texts than this is frequent.
+RARE = 8
+
+#: Bits of a hash that give a shingle's place in the table of levels (16 MB, two places to a byte).
+LEVEL_BITS = 25
 
 #: Rare shingles that the extended prefixes of two similar sets have in common.
 SHARED = 3
@@ -87,10 +90,10 @@ def gathered(table: pa.Table, column: str, kind: type) -> np.ndarray:
 
 
 def frequent_shingles(texts: DataFrame, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent shingles over all texts, by the first ``bits + 32`` bits of their hash, and their counts.
+    """Levels of all frequent shingles: the numbers of the table's parts, and each part's bytes.
 
-    Shingles are counted in ``2 ** bits`` buckets.  At most ``FREQUENT`` of
-    them, the most frequent, reach the driver.
+    Shingles are counted in ``2 ** bits`` buckets, each of which makes its part of
+    the table.  Parts without a frequent shingle are left out.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,29 +106,38 @@ def frequent_shingles(texts: DataFrame, size: int, bits: int) -> tuple[np.ndarra
 
     def count(table: pa.Table) -> pa.Table:
         values, n = np.unique(gathered(table, "c0", np.uint32), return_counts=True)
-        keys = (table["bucket"][0].as_py() << 32) + values[n > RARE].astype(np.int64)
-        return pa.table({"key": keys, "n": n[n > RARE]})
+        values, n = values[n > RARE], n[n > RARE]
+        levels = np.zeros(1 << (LEVEL_BITS - bits), np.uint8)
+        np.maximum.at(levels, values >> np.uint32(32 + bits - LEVEL_BITS), np.minimum(np.log2(n / RARE) + 1, 15).astype(np.uint8))
+        packed = [(levels[::2] | levels[1::2] << 4).tobytes()] if len(n) else []
+        return pa.table({"part": pa.array([table["bucket"][0].as_py()] * len(packed), pa.int32()), "levels": pa.array(packed, pa.binary())})
 
-    counted = texts.select("text").mapInArrow(cut, "bucket int, c0 binary").groupBy("bucket").applyInArrow(count, "key long, n long")
-    top = counted.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow().sort_by("key")
-    return top["key"].to_numpy(), top["n"].to_numpy()
+    parts = texts.select("text").mapInArrow(cut, "bucket int, c0 binary").groupBy("bucket").applyInArrow(count, "part int, levels binary").toArrow()
+    return parts["part"].to_numpy(), gathered(parts, "levels", np.uint8).reshape(len(parts), -1 if len(parts) else 0)
 
 
 class Prefixes:
     """Index keys of a set: rare shingles alone, frequent ones in pairs."""
 
-    #: Places of the table of levels; a rare shingle that shares a frequent one's place passes for frequent.
-    TABLE = 1 << 24
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, bits: int, percent: int):
-        self.keys, self.counts, self.bits, self.percent = keys, counts, bits, percent
+    def __init__(self, parts: np.ndarray, levels: np.ndarray, bits: int, percent: int):
+        self.parts, self.levels, self.bits, self.percent = parts, levels, bits, percent
 
     def tabulate(self) -> Prefixes:
-        """Make the table that gives the order of shingles: 0 for rare ones, more for more frequent ones."""
-        self.level = np.zeros(self.TABLE, np.uint8)
-        np.maximum.at(self.level, self.keys % self.TABLE, np.log2(self.counts).astype(np.uint8) + 1)
+        """Put the parts of the table in their places; there are ``2 ** bits``."""
+        table = np.zeros((1 << self.bits, 1 << (LEVEL_BITS - 1 - self.bits)), np.uint8)
+        if len(self.parts):
+            table[self.parts] = self.levels
+        self.levels = table.ravel()
         return self
 
+    def level(self, shingles: np.ndarray) -> np.ndarray:
+        """The order of shingles: 0 for rare ones, more for more frequent ones.
+
+        A rare shingle that shares a frequent one's place passes for frequent, never the other way.
+        """
+        place = (shingles >> np.uint64(64 - LEVEL_BITS)).astype(np.int64)
+        return self.levels[place >> 1] >> ((place & 1) << 2).astype(np.uint8) & 15
+
     def needed(self, n: np.ndarray | int) -> np.ndarray | int:
         """Shingles that a set of ``n`` has in common with any similar set, at least."""
         return -(-self.percent * n // 100)
@@ -134,7 +146,7 @@ class Prefixes:
         """The keys, and whether the extended prefix holds rare shingles only."""
         n = len(shingles)
         alone = n - self.needed(n) + 1
-        level = self.level[(shingles >> np.uint64(32 - self.bits)) % np.uint64(self.TABLE)]
+        level = self.level(shingles)
         prefix = np.lexsort((shingles, level))[: alone + SHARED - 1]
         rare = int(np.count_nonzero(level[prefix] == 0))
         prefix = shingles[prefix]
@@ -320,7 +332,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     texts = docs.select(F.struct(F.col(doc_id).alias("doc_id"), *keep).alias("row"), F.col(text).cast("string").alias("text"))
     numbered = reliable_checkpoint(number_sets(texts, size))
     total = numbered.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    bits = max(6, (total // BUCKET).bit_length())
+    bits = min(max(6, (total // BUCKET).bit_length()), LEVEL_BITS - 1)
     prefixes = Prefixes(*frequent_shingles(texts, size, bits), bits, percent)
     found = reliable_checkpoint(candidates(texts, prefixes, size, 1 << (bits - 1)))
     families = components(found.where("family"))
