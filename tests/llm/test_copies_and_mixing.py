@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,18 @@ def test_similar_texts_match_brute_force(spark, size, percent):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in joined.collect()) == brute_components(texts, size, percent)
 
 
+def test_every_frequent_shingle_is_told_from_rare_ones(spark):
+    common = [" ".join(f"common{k}-{j}" for j in range(2000)) for k in range(3)]
+    texts = [(i, f"{common[i % 3]} " + " ".join(f"own{i}-{j}" for j in range(50))) for i in range(36)]
+    rows = documents(spark, texts).select(F.struct("doc_id").alias("row"), "text")
+    order = near_copies.Prefixes(*near_copies.frequent_shingles(rows, 3, 6), 6, 90).tabulate()
+    hasher = near_copies.WordHasher()
+    frequent, rare = ([s for b in rows_of.to_batches() for _, s in near_copies.texts_as_sets(b, hasher, 3)] for rows_of in (
+        pa.table({"text": common}), pa.table({"text": [text.split("own", 1)[1] for _, text in texts]})))
+    assert all((order.level(s) > 0).all() for s in frequent)
+    assert sum(int((order.level(s) > 0).sum()) for s in rare) <= 5
+
+
 def test_near_copies_leave_one_of_each_group(spark):
     texts = near_texts()
     left = near_copies.drop_near_copies(documents(spark, [*texts, (None, "no id here")]))
