@@ -150,30 +150,36 @@ def driver_success_rate_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # Delivered units per item, both tables streaming
 # ---------------------------------------------------------------------------
 
-_ITEMS = _schema(("item_id", LongType()), ("n_items", LongType()))
+_ITEMS = _schema(("delivered", BooleanType()), ("order_id", LongType()), ("item_id", LongType()), ("n_items", LongType()))
 
 
 def start_delivered_items_by_type(
     lines: DataFrame, deliveries: DataFrame, out_dir: str, checkpoint: str, *, once: bool = True
 ):
-    """Join the line stream to the stream of delivered order ids; each line counts once.
+    """One query over the union of both streams.
 
-    Delivered order ids are deduplicated first, so repeated delivery rows
-    never multiply lines; the stream-stream join keeps both sides in state,
-    so a line arriving before or after its delivery still meets it.
+    Each batch records its units per order and item, and which orders were
+    delivered.  Both meet when the partials are folded, so a line may arrive
+    before or after its delivery, and no executor has to hold either stream in
+    memory.
     """
-    delivered = deliveries.where(~is_cancelled("cancellation")).select("order_id").dropDuplicates(["order_id"])
-    joined = lines.select("order_id", "item_id").join(delivered, "order_id", "inner")
+    ordered = lines.select(F.lit(False).alias("delivered"), "order_id", "item_id")
+    delivered = deliveries.where(~is_cancelled("cancellation")).select(
+        F.lit(True).alias("delivered"), "order_id", F.lit(None).cast("bigint").alias("item_id")
+    )
 
     def per_batch(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("item_id").agg(F.count("item_id").alias("n_items"))
+        return batch.groupBy("delivered", "order_id", "item_id").agg(F.count("item_id").alias("n_items"))
 
-    return run_partials(joined, per_batch, out_dir, checkpoint, once=once)
+    both = ordered.unionByName(delivered).where(F.col("order_id").isNotNull())
+    return run_partials(both, per_batch, out_dir, checkpoint, once=once)
 
 
 def delivered_items_by_type_table(spark: SparkSession, out_dir: str) -> DataFrame:
     parts = read_partials(spark, out_dir, _ITEMS)
-    return parts.groupBy("item_id").agg(F.sum("n_items").cast("bigint").alias("n_items"))
+    delivered = parts.where("delivered").select("order_id")
+    units = parts.where("NOT delivered").join(delivered, "order_id", "left_semi")
+    return units.groupBy("item_id").agg(F.sum("n_items").cast("bigint").alias("n_items"))
 
 
 # ---------------------------------------------------------------------------
@@ -416,7 +422,7 @@ FOLDS = {
         ("orders", _WINDOW_ORDERS, _fold_sum(["window_start"], ["n_orders"])),
     ],
     "driver_success_rate": [("", _SUCCESS, _fold_sum(["driver_id"], ["n_ok", "n_rows"]))],
-    "delivered_items_by_type": [("", _ITEMS, _fold_sum(["item_id"], ["n_items"]))],
+    "delivered_items_by_type": [("", _ITEMS, _fold_sum(["delivered", "order_id", "item_id"], ["n_items"]))],
     "spend_per_user": [("", _SPEND, _fold_sum(["user_id"], ["total_spent"]))],
     "visit_days": [("", _DAYS, _fold_sum(["user_id"], ["n_days"]))],
     "first_purchases": [("", _FIRSTS, _fold_first_purchases)],

@@ -15,9 +15,8 @@ has its own set of partials, and readers use the set of the latest query.  If
 the checkpoint is lost, the query starts again under a new id, reads everything
 again and counts it once, whatever older partials are still there.
 
-Where exactness needs memory across batches (distinct counts, joining two
-streams), Spark's own state store does it (``dropDuplicates``, stream-stream
-join), checkpointed with the query.
+Where exactness needs memory across batches (distinct counts), Spark's own
+state store does it (``dropDuplicates``), checkpointed with the query.
 """
 
 from __future__ import annotations

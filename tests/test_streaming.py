@@ -95,6 +95,13 @@ def test_stream_rounds_and_replay(spark, tmp_path, landing_src, name):
         assert_same(job(spark, str(landing), out), con, reference_sql(name))
 
 
+def test_delivered_items_hold_no_rows_in_memory_between_batches(spark, tmp_path, landing_src):
+    lines, deliveries = (stream_table(spark, str(landing_src), name) for name in ("order_lines", "deliveries"))
+    query = analyses.start_delivered_items_by_type(lines, deliveries, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert query.recentProgress
+    assert not any(progress["stateOperators"] for progress in query.recentProgress)
+
+
 def test_continuous_query_picks_up_new_files(spark, tmp_path, landing_src):
     landing = tmp_path / "landing"
     landing.mkdir()
