@@ -21,6 +21,7 @@ from dabba.functions.cleaning import (
 )
 from dabba.functions.dates import parse_mdy
 from dabba.functions.numbers import ratio
+from dabba.operators.dealing import parts_for
 from dabba.plans.delivery import avg_distance_per_customer, avg_pickup_minutes, exact_moments
 from dabba.plans.loyalty import priced
 
@@ -93,12 +94,13 @@ def monthly_order_volume(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     totals.  The first level is keyed by the order, so it reuses the join's
     partitioning on ``order_id``, and no line is ever duplicated.
     """
-    status = deliveries.groupBy("order_id").agg(
+    parts = max(parts_for(lines), parts_for(deliveries))
+    status = deliveries.select("order_id", "cancellation").repartition(parts, "order_id").groupBy("order_id").agg(
         F.max((~is_cancelled("cancellation")).cast("int")).alias("_ok"),
         F.max(is_cancelled("cancellation").cast("int")).alias("_cancel"),
     )
-    joined = lines.select("order_id", "item_id", "order_ts").join(status, "order_id", "left")
-    per_order = joined.groupBy(
+    dealt = lines.select("order_id", "item_id", "order_ts").repartition(parts, "order_id")
+    per_order = dealt.join(status, "order_id", "left").groupBy(
         "order_id", F.year("order_ts").cast("int").alias("year"), F.month("order_ts").cast("int").alias("month")
     ).agg(
         F.count("item_id").alias("_units"),
