@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dabba.operators.dealing import parts_for
 from dabba.operators.ranking import rank_among, top_with_ties
 from dabba.plans.loyalty import priced
 
@@ -66,10 +67,13 @@ def repeat_purchase_rate(purchases: DataFrame, days: int = 90) -> DataFrame:
     are at most ``days`` apart.  Gaps are taken between consecutive distinct
     dates of one (buyer, product), a group bounded by the calendar.
     """
+    parts = parts_for(purchases)
     dated = (
         purchases.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("sale_date").isNotNull())
         .select("user_id", "product_id", "sale_date")
+        .repartition(parts, "user_id", "product_id", "sale_date")
         .distinct()
+        .repartition(parts, "user_id", "product_id")
     )
     w = Window.partitionBy("user_id", "product_id").orderBy("sale_date")
     gaps = dated.withColumn("_gap", F.datediff("sale_date", F.lag("sale_date").over(w)))

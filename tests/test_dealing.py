@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from dabba.operators import dealing
-from dabba.plans import profiles
+from dabba.plans import profiles, trends
 from dabba.sources.schemas import DELIVERIES, ORDER_LINES, PURCHASES
 
 DAY = datetime.date(2024, 1, 1)
@@ -40,3 +40,9 @@ def test_monthly_volume_spreads_orders_by_their_number(lines, deliveries):
     volume = profiles.monthly_order_volume(lines, deliveries)
     assert dealt(volume, 50)
     assert [tuple(r) for r in volume.collect()] == [(2024, 1, 250, 500, 200, 50)]
+
+
+def test_repeat_rate_spreads_purchases_by_their_number(purchases):
+    rate = trends.repeat_purchase_rate(purchases)
+    assert dealt(rate, 50)
+    assert {r["n_buyers"] for r in rate.collect()} == {20}
