@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from dabba.operators import dealing
-from dabba.plans import profiles, trends
+from dabba.plans import models, profiles, trends
 from dabba.sources.schemas import DELIVERIES, ORDER_LINES, PURCHASES
 
 DAY = datetime.date(2024, 1, 1)
@@ -46,3 +46,11 @@ def test_repeat_rate_spreads_purchases_by_their_number(purchases):
     rate = trends.repeat_purchase_rate(purchases)
     assert dealt(rate, 50)
     assert {r["n_buyers"] for r in rate.collect()} == {20}
+
+
+def test_histories_spread_purchases_by_their_number(purchases):
+    users = purchases.selectExpr("user_id", "DATE'2024-02-01' AS cutoff").distinct()
+    found = models.histories(purchases, users)
+    assert dealt(found, 50)
+    row = found.where("user_id = 3").first()
+    assert (row["n_purchases"], row["n_days"], row["n_products"], row["days_since"]) == (25, 9, 3, 23)
