@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from dabba.operators import dealing
-from dabba.plans import models, profiles, trends
+from dabba.plans import delivery, models, profiles, trends
 from dabba.sources.schemas import DELIVERIES, ORDER_LINES, PURCHASES
 
 DAY = datetime.date(2024, 1, 1)
@@ -54,3 +54,12 @@ def test_histories_spread_purchases_by_their_number(purchases):
     assert dealt(found, 50)
     row = found.where("user_id = 3").first()
     assert (row["n_purchases"], row["n_days"], row["n_products"], row["days_since"]) == (25, 9, 3, 23)
+
+
+@pytest.mark.parametrize("query", [delivery.changes_per_customer, delivery.exclusions_and_extras])
+def test_texts_of_lines_stay_out_of_the_join(lines, deliveries, query):
+    node = query(lines, deliveries)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    columns = node.children().apply(0).output().mkString(" ")
+    assert "order_id" in columns and "exclusions#" not in columns and "extras#" not in columns
