@@ -31,6 +31,13 @@ BREAKS = list(b".,;:!?\n\x0b\x0c\r")
 #: Places in the bitmap of frequent phrases (16 MB), a power of two; each phrase marks two places.
 PLACES = 1 << 27
 
+#: Bits of a phrase's hash that are counted to find the frequent ones.  Sent between
+#: tasks, fewer bits take less room; phrases that share them are told apart in the last pass.
+COUNTED_BITS = 40
+
+#: First bit of a phrase's second place in the bitmap; the last one is the last bit counted.
+SECOND_PLACE = COUNTED_BITS - 27
+
 #: Bytes of text whose equal phrases are counted together before they are sent on.
 RUN_BYTES = 1 << 22
 
@@ -118,7 +125,7 @@ def phrase_keys(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
 def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether both places of each key are marked."""
     found = np.ones(len(keys), bool)
-    for place in (keys % np.uint64(PLACES), (keys >> np.uint64(32)) % np.uint64(PLACES)):
+    for place in (keys % np.uint64(PLACES), (keys >> np.uint64(SECOND_PLACE)) % np.uint64(PLACES)):
         place = place.astype(np.int64)
         found &= (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
     return found
@@ -152,7 +159,7 @@ def _texts(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
 
 def count_keys(texts: DataFrame, marks: np.ndarray, size: int) -> DataFrame:
-    """``(key, n)``: counts of hashes of phrases of ``size`` words whose parts are marked."""
+    """``(key, n)``: counts of the low ``COUNTED_BITS`` of the hashes of phrases of ``size`` words whose parts are marked."""
     shared = texts.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +168,7 @@ def count_keys(texts: DataFrame, marks: np.ndarray, size: int) -> DataFrame:
             for run in splitter.runs(batch["text"], language_keys(batch["lang"])):
                 for _, keys in candidates(run, shared.value, size):
                     pass
-                found, n = np.unique(keys, return_counts=True)
+                found, n = np.unique(keys & np.uint64((1 << COUNTED_BITS) - 1), return_counts=True)
                 yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -169,7 +176,7 @@ def count_keys(texts: DataFrame, marks: np.ndarray, size: int) -> DataFrame:
 
 def add_marks(marks: np.ndarray, keys: DataFrame) -> np.ndarray:
     """The bitmap with the places of ``keys`` marked too; Spark builds it in parts of 4 KB."""
-    low = [c.bitwiseAND(F.lit(PLACES - 1)) + 1 for c in (F.col("key"), F.shiftrightunsigned("key", 32))]
+    low = [c.bitwiseAND(F.lit(PLACES - 1)) + 1 for c in (F.col("key"), F.shiftrightunsigned("key", SECOND_PLACE))]
     place = keys.select(F.explode(F.array(*low)).alias("place"))
     parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
     marks = marks.copy()

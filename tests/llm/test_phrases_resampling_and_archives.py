@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from dabba.llm import collocations, resampling, web_archive
@@ -154,3 +155,11 @@ def test_archives_of_nothing_and_damaged_ones(spark, tmp_path):
     headers = {"warc-type": "response", "warc-record-id": "<urn:page:1>", "warc-target-uri": "u", "warc-payload-digest": "sha256:00"}
     with pytest.raises(ValueError, match="page 1 does not match"):
         web_archive.parse_page(headers, block, True)
+
+
+def test_phrase_hashes_are_sent_short(spark):
+    texts = spark.createDataFrame([("en", " ".join(f"word{i}" for i in range(300)))], "lang string, text string")
+    counted = collocations.count_keys(texts, np.zeros(collocations.PLACES // 8, np.uint8), 1).toPandas()
+    assert len(counted) == 300 and 0 <= counted["key"].min() and counted["key"].max() < 1 << collocations.COUNTED_BITS
+    marks = collocations.add_marks(np.zeros(collocations.PLACES // 8, np.uint8), spark.createDataFrame(counted[["key"]]))
+    assert collocations.marked(marks, counted["key"].to_numpy().view(np.uint64) | np.uint64(5 << collocations.COUNTED_BITS)).all()
