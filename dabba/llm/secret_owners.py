@@ -108,10 +108,13 @@ def secret_report(spans: DataFrame) -> DataFrame:
     written = F.array_join(
         F.transform("spans", lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["end"])), ","
     )
-    count = {k: F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long") for k in range(len(PATTERNS))}
+
+    def count(number: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == number)).cast("long")
+
     return spans.select(
         "doc_id",
-        *(count[k].alias(f"n_{kind}") for k, kind in enumerate(PATTERNS)),
+        *(count(k).alias(f"n_{kind}") for k, kind in enumerate(PATTERNS)),
         F.sha2(written, 256).alias("base_sha256"),
         written.alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),

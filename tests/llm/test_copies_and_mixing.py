@@ -1,5 +1,6 @@
 """Exact copies, similar texts, mixing, sharding and secrets on small tables made up for these tests."""
 
+import hashlib
 import re
 from collections import Counter
 from itertools import combinations
@@ -146,6 +147,15 @@ def test_secrets_and_their_owners(spark):
     assert secret_owners.scan(documents(spark, [])).count() == 0
 
 
+def test_secrets_are_counted_by_kind(spark):
+    # All credentials here are made up for this test.
+    word, key, digits = "token=examplevalue1", "AKIA" + "B" * 14, "0123456789abcdef"
+    texts = [(0, digits), (1, f"{key} {key}"), (2, f"{digits} {word} {key} {word} {digits} {word}"), (3, None)]
+    rows = secret_owners.secret_report(secret_owners.scan(documents(spark, texts))).collect()
+    assert {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in rows} == {0: (0, 0, 1), 1: (0, 2, 0), 2: (3, 1, 2), 3: (0, 0, 0)}
+    assert all(r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest() for r in rows)
+
+
 def test_jobs_read_whole_tables(spark, odd):
     n = jobs.read(spark, odd, "documents").count()
     assert jobs.exact_copy_groups(spark, odd).count() == n
