@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dabba.llm.shipping import batches_of
 from dabba.llm.words import BASE, WordHasher, mix
 from dabba.sources.storage import reliable_checkpoint
 
@@ -38,8 +39,9 @@ COUNTED_BITS = 40
 #: First bit of a phrase's second place in the bitmap; the last one is the last bit counted.
 SECOND_PLACE = COUNTED_BITS - 27
 
-#: Bytes of text whose equal phrases are counted together before they are sent on.
-RUN_BYTES = 1 << 22
+#: Bytes of text that a worker gets at once, and whose equal phrases are counted together
+#: before they are sent on.
+RUN_BYTES = 1 << 21
 
 #: Language of texts without one.
 NO_LANGUAGE = "und"
@@ -81,7 +83,7 @@ class PieceWords(WordHasher):
             at += 65536
         return last
 
-    def runs(self, texts: pa.Array, languages: np.ndarray, size: int = 1 << 20) -> Iterator[Run]:
+    def runs(self, texts: pa.Array, languages: np.ndarray, size: int = 1 << 18) -> Iterator[Run]:
         """Words of all texts, in runs of about ``RUN_BYTES`` that no piece crosses."""
         texts = texts.cast(pa.large_string()).fill_null("")
         _, offsets, data = texts.buffers()
@@ -280,7 +282,8 @@ def collocations(
     A text without language counts as ``und``; null and empty texts have no
     words, repeated rows count each time, and no texts give no phrases.
     """
-    counts = reliable_checkpoint(phrase_counts(docs, least, longest, text, lang))
+    with batches_of(docs.sparkSession, RUN_BYTES):
+        counts = reliable_checkpoint(phrase_counts(docs, least, longest, text, lang))
     totals = counts.where("size = 0").select("lang", F.col("n").alias("words"))
     parts = counts.where("size > 0")
     scored = score_cuts(parts.where("size > 1"), parts).join(extended(parts), ["lang", "phrase"], "left")

@@ -163,3 +163,24 @@ def test_phrase_hashes_are_sent_short(spark):
     assert len(counted) == 300 and 0 <= counted["key"].min() and counted["key"].max() < 1 << collocations.COUNTED_BITS
     marks = collocations.add_marks(np.zeros(collocations.PLACES // 8, np.uint8), spark.createDataFrame(counted[["key"]]))
     assert collocations.marked(marks, counted["key"].to_numpy().view(np.uint64) | np.uint64(5 << collocations.COUNTED_BITS)).all()
+
+
+def test_phrases_are_counted_in_small_batches(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    count = collocations.phrase_counts
+
+    def watched(docs, *args):
+        def seen(batches):
+            for batch in batches:
+                sizes.add(batch.nbytes > 2 * collocations.RUN_BYTES)
+                yield batch
+
+        return count(docs.select("text", "lang").mapInArrow(seen, "text string, lang string"), *args)
+
+    monkeypatch.setattr(collocations, "phrase_counts", watched)
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    # 12 MB of text in one partition.
+    docs = spark.range(600, numPartitions=1).selectExpr("repeat('new york ', 2300) as text", "'en' as lang")
+    assert [r.a for r in collocations.collocations(docs, longest=2).orderBy("phrase").collect()] == [600 * 2300, 600 * 2299]
+    assert sizes.value == 0 and spark.conf.get(key) == before
