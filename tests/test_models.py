@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from dabba import jobs
@@ -112,6 +113,14 @@ def test_classifier_finds_a_planted_signal(spark):
     assert len(scored) > 200 and all(r["cancelled"] == r["predicted_cancelled"] for r in scored)
 
 
+def test_classifiers_score_after_something_was_observed(spark, data_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert jobs.cancellation_classifier(spark, data_dir).where("cancel_probability is null").count() == 0
+    assert jobs.membership_propensity(spark, data_dir).where("propensity is null").count() == 0
+
+
 def test_segments_separate_planted_groups(spark):
     # Invented buyers of two kinds: one cheap purchase, or fifty dear ones on different days.
     sales = [(u, dt.date(2020, 1, 1) + dt.timedelta(7 * n), 1 + u % 2) for u in range(60) for n in range(50 if u % 2 else 1)]
