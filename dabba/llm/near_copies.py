@@ -4,9 +4,10 @@ Two sets that are similar enough share a shingle among the first few of each,
 in any common order.  Rare shingles come first here, so these prefixes mostly
 hold shingles that hardly any other text has.  Each prefix is extended until
 similar sets must share ``SHARED`` shingles in it, which chance hardly ever
-brings about.  Where a prefix reaches frequent shingles, pairs of them are
-indexed together: two similar sets whose first common shingle is frequent share
-such a pair.  Candidates are verified on their full sets.
+brings about.  Where a prefix reaches frequent shingles, these say little alone.
+Such a set is dealt into more parts than similar sets have differences, and the
+shingles of each part are indexed together: similar sets agree on a whole part.
+Candidates are verified on their full sets.
 
 Texts with equal sets are joined once.  A key that many sets share is not
 expanded into pairs: its sets form a family, whose blocks of sets are compared
@@ -38,8 +39,11 @@ LEVEL_BITS = 25
 #: Rare shingles that the extended prefixes of two similar sets have in common.
 SHARED = 3
 
-#: Sets up to this size index pairs of frequent shingles, longer ones single shingles.
-PAIRED = 150
+#: The smallest size of each class of sets that are dealt into the same number of parts.
+CLASSES = np.unique((1.3 ** np.arange(90)).astype(np.int64))
+
+#: Marks the keys that stand for combinations.
+COMBINED = np.uint64(1 << 63)
 
 #: Sets under one key that are paired directly, and sets in a block of a family.
 DIRECT, BLOCK = 8, 256
@@ -117,7 +121,7 @@ def frequent_shingles(texts: DataFrame, size: int, bits: int) -> tuple[np.ndarra
 
 
 class Prefixes:
-    """Index keys of a set: rare shingles alone, frequent ones in pairs."""
+    """Index keys of a set: rare shingles alone, frequent ones in combinations."""
 
     def __init__(self, parts: np.ndarray, levels: np.ndarray, bits: int, percent: int):
         self.parts, self.levels, self.bits, self.percent = parts, levels, bits, percent
@@ -142,22 +146,44 @@ class Prefixes:
         """Shingles that a set of ``n`` has in common with any similar set, at least."""
         return -(-self.percent * n // 100)
 
+    def combinations(self, shingles: np.ndarray, kind: int) -> np.ndarray:
+        """Keys of the parts of a set, one of which it shares with any similar set.
+
+        ``kind`` is the class of the smaller set of a pair, so a set has keys for
+        each class that a similar, smaller set may be in.  A difference spoils one
+        part at most, and there are ``spare`` parts more than needed for one to
+        remain.  So a set can leave out parts with fewer than two shingles, which
+        say little, if there are no more than ``spare`` of them.
+        """
+        differences = int(CLASSES[kind] - 1) * (100 - self.percent) // self.percent
+        if not differences:
+            return shingles[:0]
+        spare = 1 + differences * (100 - self.percent) ** 2 // 1600
+        parts = differences + 1 + spare
+        part = (shingles % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part)
+        sizes = np.bincount(part, minlength=parts)
+        held, telling = np.flatnonzero(sizes), sizes > 1
+        sums = np.zeros(parts, np.uint64)
+        sums[held] = np.add.reduceat(mix(shingles * np.uint64(BASE))[order], np.searchsorted(part[order], held))
+        keys = mix(sums + np.arange(parts, dtype=np.uint64) * np.uint64(BASE) + np.uint64(kind)) | COMBINED
+        return keys if parts - np.count_nonzero(telling) > spare else keys[telling]
+
     def of(self, shingles: np.ndarray) -> tuple[np.ndarray, bool]:
-        """The keys, and whether the extended prefix holds rare shingles only."""
+        """The keys, and whether the extended prefix holds rare shingles only.
+
+        If it does, these are the keys; if not, there are combinations as well.
+        """
         n = len(shingles)
         alone = n - self.needed(n) + 1
         level = self.level(shingles)
         prefix = np.lexsort((shingles, level))[: alone + SHARED - 1]
         rare = int(np.count_nonzero(level[prefix] == 0))
         prefix = shingles[prefix]
-        found = [prefix[:rare]]
-        if rare < alone:
-            if n > PAIRED:
-                found.append(prefix[rare:alone])
-            if n * self.percent <= PAIRED * 100:
-                frequent = prefix[rare : alone + 1]
-                one, two = np.triu_indices(len(frequent), 1)
-                found.append(mix(frequent[one] * np.uint64(BASE) + frequent[two]))
+        found = [prefix[:rare] & ~COMBINED]
+        if rare < len(prefix):
+            first, last = np.searchsorted(CLASSES, (self.needed(n), n), "right")
+            found += [self.combinations(shingles, k) for k in range(first, last + 1)]
         return np.concatenate(found), rare == len(prefix)
 
 
@@ -165,7 +191,8 @@ def candidates(texts: DataFrame, prefixes: Prefixes, size: int, buckets: int) ->
     """``(a, b, family)``: pairs of set numbers to verify, or two members of a family.
 
     If the extended prefix of either set is all rare, the pair must have
-    ``SHARED`` keys in common; with frequent shingles in both, one is enough.
+    ``SHARED`` rare shingles in common; with frequent shingles in both, it must
+    have a combination in common, and rare shingles do not count.
     """
     shared = broadcast_with_code(texts.sparkSession, prefixes)
     percent = prefixes.percent
@@ -203,8 +230,9 @@ def candidates(texts: DataFrame, prefixes: Prefixes, size: int, buckets: int) ->
             b = np.flatnonzero((length <= DIRECT) & (place >= k))
             a = b - k
             small, large = np.minimum(abs(n[a]), abs(n[b])), np.maximum(abs(n[a]), abs(n[b]))
-            near = 100 * small >= percent * large
-            need = np.where((n[a] > 0) | (n[b] > 0), np.minimum(SHARED, -(-percent * small // 100)), 1)
+            combined = key[b] >= COMBINED
+            near = (100 * small >= percent * large) & (combined | (n[a] > 0) | (n[b] > 0))
+            need = np.where(combined, 1, np.minimum(SHARED, -(-percent * small // 100)))
             found.append((number[a][near], number[b][near], need[near]))
         b = np.flatnonzero((length > DIRECT) & (place > 0))
         found.append((number[b - place[b]], number[b], np.zeros(len(b), int)))

@@ -1,6 +1,7 @@
 """Exact copies, similar texts, mixing, sharding and secrets on small tables made up for these tests."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -82,6 +83,20 @@ def test_every_frequent_shingle_is_told_from_rare_ones(spark):
     assert sum(int((order.level(s) > 0).sum()) for s in rare) <= 5
 
 
+def test_texts_of_shared_paragraphs_do_not_form_families(spark):
+    draw = random.Random(4)
+    paragraphs = [" ".join(f"w{draw.randrange(5000)}" for _ in range(25)) for _ in range(80)]
+    texts = [" ".join(draw.sample(paragraphs, 12)) for _ in range(400)]
+    texts += [f"{text} {k} more words" for k, text in enumerate(texts[:40])]
+    rows = documents(spark, list(enumerate(texts)))
+    prefixes = near_copies.Prefixes(*near_copies.frequent_shingles(rows, 3, 6), 6, 90)
+    found = near_copies.candidates(rows, prefixes, 3, 4).collect()
+    assert not any(r.family for r in found)
+    assert 40 <= len(found) < 80
+    joined = near_copies.near_copies(rows, 3, 90)
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in joined.collect()) == brute_components(list(enumerate(texts)), 3, 90)
+
+
 def test_near_copies_leave_one_of_each_group(spark):
     texts = near_texts()
     left = near_copies.drop_near_copies(documents(spark, [*texts, (None, "no id here")]))
