@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dabba.plans import approx, baskets, delivery, forecast, kitchen, loading, loyalty, models, orders, profiles, promises, quality, spending, trends
 from dabba.sources.schemas import ALL_TABLES
+from dabba.sources.storage import shared_steps
 from dabba.sources.tables import Tables
 from dabba.sources.writers import job_output
 from dabba.streaming.jobs import (
@@ -541,7 +542,9 @@ def loyalty_answers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Answer every loyalty question in one run, each written to its own table."""
     out = job_output(spark, "loyalty_answers", data_dir, out_dir)
     builders = {name: (lambda f=globals()[name]: f(spark, data_dir)) for name in LOYALTY_ANSWERS}
-    return loading.publish_answers(spark, builders, out)
+    t = Tables(spark, data_dir)
+    with shared_steps(*loyalty.shared_by_answers(t.purchases, t.memberships)):
+        return loading.publish_answers(spark, builders, out)
 
 
 # ---------------------------------------------------------------------------

@@ -41,6 +41,14 @@ def _order(c: Column, ascending: bool, nulls_first: bool) -> Column:
     return c.desc_nulls_first() if nulls_first else c.desc_nulls_last()
 
 
+def row_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct values of ``columns``, NULLs included, with their number of rows as ``_n``.
+
+    Analyses that start from the same counts of the same rows can keep and share them.
+    """
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def rank_within(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,7 +74,7 @@ def rank_within(
     if nulls_first is None:
         nulls_first = ascending
     keys = list(keys)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = row_counts(df, [*keys, value])
     w = Window.partitionBy(*keys).orderBy(_order(F.col(value), ascending, nulls_first))
     if method == "dense":
         ranked = counts.withColumn(out, F.row_number().over(w).cast("bigint"))

@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dabba.functions.dates import add_years
-from dabba.operators.ranking import first_per_group
+from dabba.operators.ranking import first_per_group, row_counts
+
+
+def join_anchors(events: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
+    """Events with every anchor of their key, as ``_e`` and ``_a``.
+
+    The inner joins below start from it and then filter by date.  Spark moves that
+    filter into the join; several analyses of the same events can also keep the
+    joined rows and share them.
+    """
+    return events.alias("_e").join(anchors.alias("_a"), F.col(f"_e.{key}") == F.col(f"_a.{key}"))
 
 
 def join_relative(
@@ -32,7 +42,6 @@ def join_relative(
     NULL anchor columns.  The result has the event columns plus the anchor's
     non-key columns.
     """
-    e, a = events.alias("_e"), anchors.alias("_a")
     t, at = F.col(f"_e.{time}"), F.col(f"_a.{anchor_time}")
     if side == "after":
         cond = (t >= at) if inclusive else (t > at)
@@ -40,7 +49,10 @@ def join_relative(
         cond = (t <= at) if inclusive else (t < at)
     else:
         raise ValueError(f"unknown side {side!r}")
-    joined = e.join(a, (F.col(f"_e.{key}") == F.col(f"_a.{key}")) & cond, how)
+    if how == "inner":
+        joined = join_anchors(events, anchors, key).where(cond)
+    else:
+        joined = events.alias("_e").join(anchors.alias("_a"), (F.col(f"_e.{key}") == F.col(f"_a.{key}")) & cond, how)
     extra = [c for c in anchors.columns if c != key]
     return joined.select("_e.*", *[F.col(f"_a.{c}") for c in extra])
 
@@ -55,11 +67,10 @@ def join_within(
     years: int = 1,
 ) -> DataFrame:
     """Events from the anchor date to the same date ``years`` later, both included."""
-    e, a = events.alias("_e"), anchors.alias("_a")
     t, at = F.col(f"_e.{time}"), F.col(f"_a.{anchor_time}")
-    cond = (F.col(f"_e.{key}") == F.col(f"_a.{key}")) & (t >= at) & (t <= add_years(at, years))
+    joined = join_anchors(events, anchors, key).where((t >= at) & (t <= add_years(at, years)))
     extra = [c for c in anchors.columns if c != key]
-    return e.join(a, cond, "inner").select("_e.*", *[F.col(f"_a.{c}") for c in extra])
+    return joined.select("_e.*", *[F.col(f"_a.{c}") for c in extra])
 
 
 def nearest_events(
@@ -78,14 +89,17 @@ def nearest_events(
     latest events on or before it.  Ties and repeats on that date are kept.
 
     The nearest date is found on the distinct (key, date) pairs of the
-    events, which are few per key, and the events are then joined to it on
-    (key, date): the raw events are shuffled once, spread over their dates
-    rather than gathered by key.
+    events, which are few per key.  The events joined to their anchors are then
+    cut down to it on (key, date), so a key with many events is spread over its
+    dates rather than gathered in one task.
     """
     side = "after" if direction == "forward" else "before"
-    dates = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(key, time).distinct()
-    matched = join_relative(dates, anchors, key, time, anchor_time, side=side, inclusive=inclusive)
-    nearest = first_per_group(matched, [key], time, ascending=(direction == "forward"))
-    return events.join(nearest, [key, time], "inner").select(
-        *events.columns, *[c for c in nearest.columns if c not in (key, time)]
+    dates = row_counts(events, [key, time]).select(key, time)
+    nearest = first_per_group(
+        join_relative(dates, anchors, key, time, anchor_time, side=side, inclusive=inclusive).select(key, time),
+        [key],
+        time,
+        ascending=(direction == "forward"),
     )
+    matched = join_relative(events, anchors, key, time, anchor_time, side=side, inclusive=inclusive)
+    return matched.join(nearest, [key, time], "left_semi").select(*matched.columns)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dabba.functions.numbers import int_div
-from dabba.operators.ranking import first_per_group, most_frequent, rank_where, rank_within, rows_below, top_with_ties
-from dabba.operators.temporal import join_relative, join_within, nearest_events
+from dabba.operators.ranking import first_per_group, most_frequent, rank_where, rank_within, row_counts, rows_below, top_with_ties
+from dabba.operators.temporal import join_anchors, join_relative, join_within, nearest_events
 from dabba.sources.storage import reliable_checkpoint
 
 # Cash value of one loyalty point.
@@ -26,6 +26,17 @@ FIRST_YEAR_RATE = 0.5
 MEMBER_COLUMNS = ["user_id", "sale_date", "product_id", "member_since", "rnk"]
 
 
+def shared_by_answers(purchases: DataFrame, memberships: DataFrame) -> list[DataFrame]:
+    """Steps that several of the analyses below contain, worth computing once when all of them run."""
+    days = row_counts(purchases, ["user_id", "sale_date"])
+    return [
+        days,
+        row_counts(purchases, ["user_id", "product_id"]),
+        join_anchors(purchases, memberships, "user_id"),
+        join_anchors(days.select("user_id", "sale_date"), memberships, "user_id"),
+    ]
+
+
 def _one() -> F.Column:
     return F.lit(1).cast("bigint")
 
@@ -41,8 +52,12 @@ def points_ledger(purchases: DataFrame, products: DataFrame, point_rules: DataFr
     Spend is summed first and only then divided by the product's spend per
     point, truncated toward zero; dividing per sale or per user gives other
     numbers.  No rule, a zero rule or NULL spend give NULL points.
+
+    A product listed more than once costs the sum of its prices.
     """
-    spend = priced(purchases, products).groupBy("user_id", "product_id").agg(F.sum("price").alias("spend"))
+    counts = row_counts(purchases, ["user_id", "product_id"])
+    prices = products.groupBy("product_id").agg(F.sum("price").alias("price"))
+    spend = priced(counts, prices).select("user_id", "product_id", (F.col("_n") * F.col("price")).alias("spend"))
     return ledger_from_spend(spend, point_rules)
 
 
@@ -71,7 +86,8 @@ def spend_per_user(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 def visit_days(purchases: DataFrame) -> DataFrame:
     """Distinct purchase dates per user."""
-    return purchases.groupBy("user_id").agg(F.count_distinct("sale_date").alias("n_days"))
+    days = row_counts(purchases, ["user_id", "sale_date"])
+    return days.groupBy("user_id").agg(F.count("sale_date").alias("n_days"))
 
 
 def first_purchases(purchases: DataFrame) -> DataFrame:
@@ -92,7 +108,8 @@ def best_seller_by_user(purchases: DataFrame) -> DataFrame:
 
 def favourite_products(purchases: DataFrame) -> DataFrame:
     """Each user's most purchased product or products, ties kept."""
-    counts = purchases.groupBy("user_id", "product_id").agg(F.count("product_id").alias("n_purchases"))
+    n_purchases = F.when(F.col("product_id").isNull(), 0).otherwise(F.col("_n")).alias("n_purchases")
+    counts = row_counts(purchases, ["user_id", "product_id"]).select("user_id", "product_id", n_purchases)
     top = first_per_group(counts, ["user_id"], "n_purchases", ascending=False)
     return top.select("user_id", "product_id", "n_purchases", _one().alias("rnk"))
 

@@ -8,6 +8,10 @@ folder.  Nothing here falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -53,6 +57,28 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def shared_steps(*steps: DataFrame) -> Iterator[None]:
+    """Compute ``steps`` once and let all queries inside the ``with`` block use the rows.
+
+    Spark recognises a step by its plan, so queries that contain it need no change.
+    The rows lie on the executors' disks, not in their memory, and lost ones are
+    computed again.  Each step is complete before the block starts; queries running
+    side by side would otherwise each compute it.  Steps that the caller has cached
+    already are used as they are, and stay cached.
+    """
+    kept = []
+    try:
+        for step in steps:
+            if step.storageLevel == StorageLevel.NONE:
+                kept.append(step.persist(StorageLevel.DISK_ONLY))
+                step.count()
+        yield
+    finally:
+        for step in kept:
+            step.unpersist()
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose last write was completed.
 
