@@ -16,7 +16,24 @@ from tests.compare import assert_same, duckdb_connection
 def folder(spark, tmp_path_factory):
     """Made-up tables with NULL keys, dates and texts, unknown and repeated ids, and repeated rows."""
     day = lambda n: None if n is None else dt.date(2021, 1, 1) + dt.timedelta(days=n)
+    moment = lambda n: None if n is None else dt.datetime(2021, 1, 1, 18, 15, 34) + dt.timedelta(minutes=n)
     rows = {
+        "order_lines": [
+            (o, c, i, exc, ext, moment(m))
+            for o, c, i, exc, ext, m in [
+                (1, 1, 1, "", "2, 6", 0), (1, 1, 1, "", "2, 6", 0), (1, 1, 2, "4", "nan", 1), (2, 1, None, "0", None, 50),
+                (3, 2, 9, "4", "1", 70), (3, None, 1, None, "NULL", None), (4, 3, 2, None, None, 90), (None, 3, 1, "4", "1", 95),
+            ]
+        ],
+        "deliveries": [
+            (o, d, moment(m), distance, duration, text)
+            for o, d, m, distance, duration, text in [
+                (1, 1, 12, "20km", "32 minutes", None), (1, 1, 12, "20km", "32 minutes", None), (1, 2, 9, "13.4", "20 mins", ""),
+                (2, None, 60, None, "soon", "NaN"), (3, 2, 99, "far", "0", None), (4, 3, None, None, None, "Customer Cancellation"),
+                (None, 1, 5, "5 km", "15", None), (8, 1, 5, "5 km", "15", "Cancellation "),
+            ]
+        ],
+        "menu": [(1, "dal"), (2, " Rice"), (2, "rice"), (None, "none")],
         "purchases": [
             (u, day(n), p)
             for u, n, p in [
@@ -34,7 +51,7 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-@pytest.mark.parametrize("job,answers", [("loyalty_answers", jobs.LOYALTY_ANSWERS)])
+@pytest.mark.parametrize("job,answers", [("loyalty_answers", jobs.LOYALTY_ANSWERS), ("delivery_answers", jobs.DELIVERY_ANSWERS)])
 def test_each_answer_as_alone(spark, folder, tmp_path, job, answers):
     getattr(jobs, job)(spark, folder, str(tmp_path))
     for name in answers:
@@ -61,6 +78,13 @@ def test_repeated_anchor_repeats_its_events(spark):
                 "rank_transactions", "rank_member_transactions",
             },
         ),
+        (
+            "delivery_answers",
+            {
+                "items_per_order", "delivered_items_by_type", "largest_delivered_orders", "changes_per_customer",
+                "exclusions_and_extras", "avg_pickup_minutes", "prep_time_by_order", "avg_distance_per_customer", "delivery_speed",
+            },
+        ),
     ],
 )
 def test_common_steps_are_computed_once(spark, folder, tmp_path, monkeypatch, job, sharing):
